@@ -55,13 +55,14 @@ def tokenize(
 def remove_stopwords(tokens: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
     """Drop token rows whose word equals a stop word exactly."""
     stop_words = stop.select(F.col("word").alias(column))
-    return tokens.join(stop_words, on=column, how="left_anti")
+    return tokens.join(stop_words, on=column, how="left_anti").select(*tokens.columns)
 
 
 def flag_stopwords(tokens: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
     """Add ``is_stop``: whether the token equals a stop word."""
     marks = stop.select(F.col("word").alias(column), F.lit(True).alias("is_stop"))
-    return tokens.join(marks, on=column, how="left").withColumn(
+    joined = tokens.join(marks, on=column, how="left").select(*tokens.columns, "is_stop")
+    return joined.withColumn(
         "is_stop", F.coalesce(F.col("is_stop"), F.lit(False))
     )
 
