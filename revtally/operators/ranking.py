@@ -110,9 +110,10 @@ def global_rank(
     )
     if ties:
         firsts = numbered.groupBy(*ties).agg(F.min(rank_col).alias("_first"))
-        cond = [numbered[c].eqNullSafe(firsts[c]) for c in ties]
+        firsts = firsts.select(*[F.col(c).alias(f"_tie_{c}") for c in ties], "_first")
+        cond = [F.col(c).eqNullSafe(F.col(f"_tie_{c}")) for c in ties]
+        keep = [c for c in numbered.columns if c != rank_col]
         numbered = numbered.join(firsts, cond, "inner").select(
-            *[numbered[c] for c in numbered.columns if c != rank_col],
-            firsts["_first"].cast("int").alias(rank_col),
+            *keep, F.col("_first").cast("int").alias(rank_col)
         )
     return numbered.drop("_pid", "_mid", "_off")

@@ -128,12 +128,11 @@ def category_winners(placed: DataFrame, bounded_categories: bool = True) -> Data
     chooses the join from their measured size.
     """
     best = best_scores(placed).where(F.col("best_avg").isNotNull())
+    best = best.select(F.col("category").alias("_best_category"), "best_avg")
     if bounded_categories:
         best = F.broadcast(best)
-    cond = [placed["category"] == best["category"], placed["avg"] == best["best_avg"]]
-    return placed.join(best, cond, "inner").select(
-        placed["category"], "asin", "title", "num", "avg"
-    )
+    cond = [F.col("category") == F.col("_best_category"), F.col("avg") == F.col("best_avg")]
+    return placed.join(best, cond, "inner").select("category", "asin", "title", "num", "avg")
 
 
 def global_tie_winners(items: DataFrame, placed: DataFrame) -> DataFrame:
@@ -143,9 +142,10 @@ def global_tie_winners(items: DataFrame, placed: DataFrame) -> DataFrame:
     category is looked up among all qualifying items, not only its members.
     The maxima (one per wanted category) are broadcast.
     """
-    best = F.broadcast(best_scores(placed).where(F.col("best_avg").isNotNull()))
-    return items.join(best, items["avg"] == best["best_avg"], "inner").select(
-        best["category"], "asin", "title", "num", "avg"
+    best = best_scores(placed).where(F.col("best_avg").isNotNull())
+    best = F.broadcast(best.select(F.col("category").alias("_best_category"), "best_avg"))
+    return items.join(best, F.col("avg") == F.col("best_avg"), "inner").select(
+        F.col("_best_category").alias("category"), "asin", "title", "num", "avg"
     )
 
 
