@@ -62,7 +62,7 @@ def read_lines(
                 F.col("content").cast("string").alias("content"),
             )
         )
-        body = F.regexp_replace(F.col("content"), f"({LINE_BREAK})$", "")
+        body = F.regexp_replace(F.col("content"), f"(?:{LINE_BREAK})\\z", "")
         lines = files.select(
             "file_name",
             F.explode(
