@@ -19,10 +19,11 @@ def py_float_text(c: str | Column) -> Column:
 
     ``%.12g`` rounds to 12 significant digits; casting that back to double and
     then to string drops the trailing zeros and keeps ``.0`` on whole numbers
-    (5 gives ``5.0``, 563/114 gives ``4.93859649123``).  Null gives null.
+    (5 gives ``5.0``, 563/114 gives ``4.93859649123``).  Null gives null
+    (``format_string`` itself would print the text ``null``).
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.12g", col).cast("double").cast("string")
+    return F.when(col.isNotNull(), F.format_string("%.12g", col).cast("double").cast("string"))
 
 
 def report_field(c: str | Column, kind: str = "string") -> Column:
