@@ -72,7 +72,7 @@ def review_batch_entry(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Run the review batch over the tables in ``base_dir``."""
     return run_review_batch(
         spark,
-        inputs.reviews(spark, base_dir, "asin", "overall", "reviewText"),
+        inputs.reviews(spark, base_dir, "asin", "overall", "reviewText", spread=True),
         inputs.metadata(spark, base_dir, "asin", "title", "categories"),
         inputs.stop_words(spark, base_dir),
         out_dir or run_dir(spark, "review_batch"),

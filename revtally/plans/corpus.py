@@ -20,6 +20,7 @@ from revtally.functions.text import clean_text, join_lines, token_count
 from revtally.operators.ranking import by_count_then_word, global_rank, top_k
 from revtally.operators.tokens import flag_stopwords, remove_stopwords, tokenize, word_counts
 from revtally.plans import inputs
+from revtally.plans.inputs import spread_narrow
 from revtally.plans.sql_fragments import STOP, tokens_of
 from revtally.session import run_dir
 from revtally.sinks.reports import audit_output, read_ranked, word_count_line, write_ranked
@@ -27,20 +28,6 @@ from revtally.sinks.reports import audit_output, read_ranked, word_count_line, w
 TOP_K = 2000
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when a scan yields fewer tasks than the cluster has cores.
-
-    A small or single-row-group file is read by one task, which would then
-    tokenize everything alone.  Large inputs already split into many tasks and
-    are left as they are, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def corpus_tokens(lines: DataFrame, keep=(), with_pos: bool = False) -> DataFrame:
     """Tokens of corpus values, line breaks separating words."""
     return tokenize(lines, "value", keep=keep, split_lines=True, with_pos=with_pos)

@@ -8,8 +8,23 @@ from revtally.sources.stopwords import stopword_table
 from revtally.sources.tables import read_table
 
 
-def reviews(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, base_dir, "reviews", list(columns) or None)
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when a scan yields fewer tasks than the cluster has cores.
+
+    A small or single-row-group file is read by one task, which would then
+    tokenize everything alone.  Large inputs already split into many tasks and
+    are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def reviews(spark: SparkSession, base_dir: str, *columns: str, spread: bool = False) -> DataFrame:
+    """The reviews table projected to ``columns``; ``spread`` for CPU-heavy text work."""
+    df = read_table(spark, base_dir, "reviews", list(columns) or None)
+    return spread_narrow(df) if spread else df
 
 
 def metadata(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:

@@ -30,7 +30,8 @@ from revtally.operators.ratings import (
 )
 from revtally.operators.tokens import bigrams, remove_stopwords, tokenize, word_counts
 from revtally.plans import inputs
-from revtally.plans.corpus import spread_narrow, stop_share
+from revtally.plans.corpus import stop_share
+from revtally.plans.inputs import spread_narrow
 from revtally.plans.sql_fragments import BUCKET, CLEAN, REPORT_CATEGORIES as CATS_SQL
 from revtally.plans.sql_fragments import STOP, tokens_of
 from revtally.session import run_dir
@@ -46,7 +47,7 @@ LIFT_MIN_COUNT = 100
 
 
 def _bucketed(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    return bucket_by_rating(inputs.reviews(spark, base_dir, "overall", *columns))
+    return bucket_by_rating(inputs.reviews(spark, base_dir, "overall", *columns, spread=True))
 
 
 def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def bucket_tsv_sink(
 
 def review_text_top_words(spark: SparkSession, base_dir: str, k: int = REVIEW_TOP_K) -> DataFrame:
     """The k most frequent kept words over all review texts, any rating."""
-    reviews = inputs.reviews(spark, base_dir, "reviewText")
+    reviews = inputs.reviews(spark, base_dir, "reviewText", spread=True)
     kept = remove_stopwords(tokenize(reviews, "reviewText"), inputs.stop_words(spark, base_dir))
     return top_k(word_counts(kept), k, by_count_then_word())
 
@@ -146,7 +147,7 @@ def top_words_per_category(
     carries one row per (item, word) rather than per token, and a hot item's
     reviews are folded before they meet the join.
     """
-    reviews = inputs.reviews(spark, base_dir, "asin", "reviewText")
+    reviews = inputs.reviews(spark, base_dir, "asin", "reviewText", spread=True)
     stop = inputs.stop_words(spark, base_dir)
     per_item = word_counts(remove_stopwords(tokenize(reviews, "reviewText", keep=["asin"]), stop), by=["asin"])
     members = category_membership(inputs.metadata(spark, base_dir, "asin", "categories"))
@@ -162,7 +163,7 @@ def top_words_per_item(
     spark: SparkSession, base_dir: str, k: int = ITEM_TOP_K, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:
     """The k most frequent kept words of each item with at least ``min_reviews`` rows."""
-    reviews = inputs.reviews(spark, base_dir, "asin", "reviewText")
+    reviews = inputs.reviews(spark, base_dir, "asin", "reviewText", spread=True)
     qualifying = review_counts(inputs.reviews(spark, base_dir, "asin")).where(
         F.col("num") >= min_reviews
     )
@@ -288,7 +289,7 @@ def stopword_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         corpus.withColumnRenamed("corpus", "source"), "value", keep=["source"], split_lines=True
     )
     review_tokens = tokenize(
-        inputs.reviews(spark, base_dir, "reviewText").withColumn("source", F.lit("reviews")),
+        inputs.reviews(spark, base_dir, "reviewText", spread=True).withColumn("source", F.lit("reviews")),
         "reviewText",
         keep=["source"],
     )
@@ -310,7 +311,7 @@ def duplicate_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     The distinct counts are planned as two-stage aggregations keyed by
     (text, id), so a text repeated very often is spread over many tasks.
     """
-    reviews = inputs.reviews(spark, base_dir, "review_id", "asin", "reviewerID", "reviewText")
+    reviews = inputs.reviews(spark, base_dir, "review_id", "asin", "reviewerID", "reviewText", spread=True)
     keyed = reviews.select(
         token_key(clean_text("reviewText")).alias("text_key"), "review_id", "asin", "reviewerID"
     ).where(F.col("text_key") != "")
