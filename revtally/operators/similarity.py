@@ -91,10 +91,15 @@ def near_duplicate_pairs(
     similarity is the largest over them.  Sets smaller than ``min_words`` do
     not take part.
     """
+    from revtally.session import shared_dir
+
+    shared_dir(docs.sparkSession)
     sized = docs.select(doc_id, F.array_sort(F.col(words)).alias("words")).where(
         F.size("words") >= min_words
     )
-    members = sized.select(doc_id, F.xxhash64("words").alias("set_id"), "words")
+    # The word sets feed the signatures, the verification and the id pairs;
+    # checkpointing them once keeps the texts from being tokenized per branch.
+    members = sized.select(doc_id, F.xxhash64("words").alias("set_id"), "words").checkpoint(eager=True)
     sets = members.select("set_id", "words").dropDuplicates(["set_id"])
     ids = members.select(doc_id, "set_id").distinct()
     ia = ids.select(F.col(doc_id).alias("x"), F.col("set_id").alias("set_a"))

@@ -81,7 +81,7 @@ def stopword_list(stop: DataFrame, limit: int = INLINE_STOPWORDS_MAX) -> list[st
     rows = stop.select("word").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    return sorted(r["word"] for r in rows)
+    return sorted({r["word"] for r in rows})
 
 
 def kept_token_array(

@@ -35,6 +35,10 @@ def corpus(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, base_dir, "corpus_lines", list(columns) or None)
 
 
-def stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned stop-word set ``(word)`` from the raw stop-word file table."""
-    return stopword_table(read_table(spark, base_dir, "stop_words", ["word"]))
+def stop_words(spark: SparkSession, base_dir: str, distinct: bool = False) -> DataFrame:
+    """The cleaned stop words ``(word)`` from the raw stop-word file table.
+
+    Repeats are kept unless ``distinct``: removing stop words is an anti join,
+    which repeats do not change.
+    """
+    return stopword_table(read_table(spark, base_dir, "stop_words", ["word"]), distinct=distinct)

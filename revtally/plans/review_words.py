@@ -283,7 +283,7 @@ def review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stopword_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of tokens the stop-word list removes, per text source."""
-    stop = inputs.stop_words(spark, base_dir)
+    stop = inputs.stop_words(spark, base_dir, distinct=True)
     corpus = spread_narrow(inputs.corpus(spark, base_dir, "corpus", "value"))
     corpus_tokens = tokenize(
         corpus.withColumnRenamed("corpus", "source"), "value", keep=["source"], split_lines=True

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.plans import inputs
+from revtally.plans.sql_fragments import STOP
 from revtally.plans.corpus import TOP_K, top_corpus_words, write_word_report
 from revtally.session import run_dir
 from revtally.sources.collections import conform_metadata, conform_reviews, read_collection
@@ -27,6 +28,14 @@ def sql_view_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql(spark, ITEMS_PROJECTION)
 
 
+def stopword_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw stop-word file as a clean set: distinct entries stripped of outer ASCII white space."""
+    return inputs.stop_words(spark, base_dir, distinct=True)
+
+
+STOPWORD_TABLE_SQL = f"WITH {STOP} SELECT word FROM stop"
+
+
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the plain-text files below ``folder`` as ``(file_name, text)``.
 

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from revtally.functions.text import strip_ascii_space
 
 
-def stopword_table(raw: DataFrame, column: str = "word") -> DataFrame:
-    """Distinct stripped, non-blank entries of ``raw[column]`` as ``(word)``."""
-    return (
-        raw.select(strip_ascii_space(column).alias("word"))
-        .where(F.col("word").isNotNull() & (F.col("word") != ""))
-        .distinct()
+def stopword_table(raw: DataFrame, column: str = "word", distinct: bool = True) -> DataFrame:
+    """Stripped, non-blank entries of ``raw[column]`` as ``(word)``.
+
+    ``distinct=False`` keeps repeated entries, which an anti join ignores
+    anyway; it saves the shuffle that de-duplication costs.
+    """
+    entries = raw.select(strip_ascii_space(column).alias("word")).where(
+        F.col("word").isNotNull() & (F.col("word") != "")
     )
+    return entries.distinct() if distinct else entries
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revtally.plans import best_rated, corpus, deliveries, graph, review_words
+from revtally.plans import best_rated, corpus, deliveries, graph, review_words, scans
 from tests.helpers import bag
 
 CASES = [
@@ -65,6 +65,7 @@ CASES = [
     (deliveries.late_review_report, deliveries.LATE_REVIEW_REPORT_SQL),
     (deliveries.metadata_conflicts, deliveries.METADATA_CONFLICTS_SQL),
     (graph.reviewer_item_components, graph.REVIEWER_ITEM_COMPONENTS_SQL),
+    (scans.stopword_set, scans.STOPWORD_TABLE_SQL),
 ]
 
 
