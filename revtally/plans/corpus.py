@@ -80,7 +80,7 @@ def corpus_top_words_frame(spark: SparkSession, base_dir: str, k: int = TOP_K) -
 
 def write_word_report(top: DataFrame, path: str) -> None:
     """``word TAB count`` lines in rank order, no header, replacing ``path``."""
-    write_ranked(top, path, word_count_line(), ["rnk"])
+    write_ranked(top, path, word_count_line(), ["rnk"], bounded=True)
 
 
 def corpus_top_words(

@@ -93,7 +93,7 @@ def top_words_by_rating_frame(
 
 def write_bucket_reports(top: DataFrame, path: str) -> None:
     """One ``bucket=N`` sub-folder per bucket, ``word TAB count`` lines in rank order."""
-    write_grouped(top, path, word_count_line(), "bucket", ["rnk"])
+    write_grouped(top, path, word_count_line(), "bucket", ["rnk"], bounded=True)
 
 
 def top_words_by_rating(

@@ -6,7 +6,9 @@ Reports are written with Spark's text writer, never through the driver:
   partitions, so part files ``part-00000``, ``part-00001``, ... hold
   consecutive rank ranges and reading files in name order gives rank order;
 * a per-group report writes one sub-folder per group (``bucket=3/``) with the
-  same ordering inside each group.
+  same ordering inside each group;
+* a report whose size the query fixes (a top-k list) is written by one task
+  as one sorted file, skipping the range-partitioning sample and shuffle.
 
 Writes use ``mode("overwrite")``: a rerun replaces the folder's former
 content, and Spark's commit protocol leaves no partial files from a stopped
@@ -35,18 +37,22 @@ def write_ranked(
     line: Column,
     order: Sequence[str | Column],
     partitions: int | None = None,
+    bounded: bool = False,
 ) -> None:
-    """Write ``line`` for each row in ``order``, no header, replacing ``path``."""
+    """Write ``line`` for each row in ``order``, no header, replacing ``path``.
+
+    ``bounded`` marks a result whose size is fixed by its query (a top-k list):
+    it is written as one sorted file, with no sampling job and no shuffle.
+    Otherwise rows are range-partitioned so that many tasks write in parallel.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (
-        df.select(*order_cols, line.alias("value"))
-        .repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    rows = df.select(*order_cols, line.alias("value"))
+    if bounded:
+        rows = rows.coalesce(1)
+    else:
+        n = partitions or df.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartitionByRange(n, *order_cols)
+    rows.sortWithinPartitions(*order_cols).select("value").write.mode("overwrite").text(path)
 
 
 def write_grouped(
@@ -56,14 +62,21 @@ def write_grouped(
     group: str,
     order: Sequence[str | Column],
     partitions: int | None = None,
+    bounded: bool = False,
 ) -> None:
-    """One sub-folder ``<group>=<value>`` per group, lines in ``order`` within it."""
+    """One sub-folder ``<group>=<value>`` per group, lines in ``order`` within it.
+
+    ``bounded`` (k rows per group) writes from one task without a shuffle.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    rows = df.select(F.col(group), *order_cols, line.alias("value"))
+    if bounded:
+        rows = rows.coalesce(1)
+    else:
+        n = partitions or df.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartitionByRange(n, F.col(group), *order_cols)
     (
-        df.select(F.col(group), *order_cols, line.alias("value"))
-        .repartitionByRange(n, F.col(group), *order_cols)
-        .sortWithinPartitions(F.col(group), *order_cols)
+        rows.sortWithinPartitions(F.col(group), *order_cols)
         .select(group, "value")
         .write.mode("overwrite")
         .partitionBy(group)
