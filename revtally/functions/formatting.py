@@ -1,6 +1,6 @@
 """Report-line formatting.
 
-The original reports print fields the way Python 2's ``str`` does: ``None`` for
+The legacy reports print fields the way Python 2's ``str`` does: ``None`` for
 null, integers in decimal, and floats with at most 12 significant digits,
 trailing zeros dropped and ``.0`` on whole numbers.  Only the sinks format;
 DataFrames keep true nulls and full doubles.

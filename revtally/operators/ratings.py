@@ -138,7 +138,7 @@ def category_winners(placed: DataFrame, bounded_categories: bool = True) -> Data
 def global_tie_winners(items: DataFrame, placed: DataFrame) -> DataFrame:
     """Under each category, every qualifying row of any category with its best average.
 
-    This is how the original report matched ties: the best average of a
+    This is how the legacy report matched ties: the best average of a
     category is looked up among all qualifying items, not only its members.
     The maxima (one per wanted category) are broadcast.
     """

@@ -6,7 +6,7 @@ placement under each wanted category the item lists, the best average per
 category, and the rows that reach it exactly (ties kept).
 
 Two tie scopes exist.  ``best_rated_per_category`` keeps ties inside each
-category.  ``best_rated_global_ties`` reproduces the original report, which
+category.  ``best_rated_global_ties`` reproduces the legacy report, which
 looked a category's best average up among all qualifying items, so an item of
 another category (or none) with the same average is listed too.
 
@@ -14,7 +14,7 @@ Plan of :func:`best_rated_per_category`: one review scan of ``asin`` and
 ``overall``, partial and final aggregate on ``asin`` (a hot item is folded
 before the shuffle), the support filter, a join to the metadata, ``Generate``
 over the wanted categories, a four-row aggregate of maxima broadcast back.
-One action replaces the original's ten.
+One action replaces the legacy job's ten.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ from revtally.plans.sql_fragments import BUCKET, REPORT_CATEGORIES as CATS_SQL,
 from revtally.session import run_dir
 from revtally.sinks.reports import read_ranked, write_ranked
 
-# Labels of the original report, which swapped the last two sections.
-ORIGINAL_LABELS = (
+# Labels of the legacy report, which swapped the last two sections.
+LEGACY_LABELS = (
     ("CDs & Vinyl", "CDs & Vinyl"),
     ("Movies & TV", "Movies & TV"),
     ("Video Games", "Toys & Games"),
@@ -182,7 +182,7 @@ def best_rated_per_category(
 
 
 def best_rated_global_ties(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original report's winners: each category's best matched over all qualifying items."""
+    """The legacy report's winners: each category's best matched over all qualifying items."""
     return best_rated_frame(spark, base_dir, tie_scope="global")
 
 
@@ -203,13 +203,13 @@ def labelled_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_sections(winners, sections).select("pos", "label", "asin", "title", "num", "avg")
 
 
-def best_rated_reference_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The original report's lines: global ties, swapped labels, Python 2 formatting.
+def legacy_report_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The legacy report's lines: global ties, swapped labels, Python 2 formatting.
 
     Writes one report file, sections 1 to 4 in order, and returns
     ``(section, line)``.
     """
-    sections = sections_table(spark, ORIGINAL_LABELS)
+    sections = sections_table(spark, LEGACY_LABELS)
     winners = best_rated_frame(spark, base_dir, tie_scope="global")
     lines = label_sections(winners, sections).select(
         F.col("pos").alias("section"),
@@ -220,7 +220,7 @@ def best_rated_reference_report(spark: SparkSession, base_dir: str, out_dir: str
             report_field("avg", "float"),
         ).alias("line"),
     ).checkpoint(eager=True)
-    write_ranked(lines, out_dir or run_dir(spark, "best_rated_reference_report"), F.col("line"), ["section", "line"])
+    write_ranked(lines, out_dir or run_dir(spark, "legacy_report"), F.col("line"), ["section", "line"])
     return lines
 
 
@@ -536,12 +536,12 @@ LABELLED_REPORT_SQL = f"""
 SELECT s.pos, s.label, w.asin, w.title, w.num, w.avg
 FROM ({BEST_RATED_PER_CATEGORY_SQL}) w JOIN {_SECTIONS.format(*REPORT_CATEGORIES)} s USING (category)
 """
-BEST_RATED_REFERENCE_REPORT_SQL = f"""
+LEGACY_REPORT_LINES_SQL = f"""
 SELECT s.pos AS section,
        s.label || chr(9) || coalesce(w.title, 'None') || chr(9) || CAST(w.num AS VARCHAR) || chr(9) ||
        CASE WHEN w.avg = floor(w.avg) THEN CAST(CAST(w.avg AS BIGINT) AS VARCHAR) || '.0'
             ELSE CAST(CAST(printf('%.12g', w.avg) AS DOUBLE) AS VARCHAR) END AS line
-FROM ({BEST_RATED_GLOBAL_TIES_SQL}) w JOIN {_SECTIONS.format(*[lbl for _, lbl in ORIGINAL_LABELS])} s USING (category)
+FROM ({BEST_RATED_GLOBAL_TIES_SQL}) w JOIN {_SECTIONS.format(*[lbl for _, lbl in LEGACY_LABELS])} s USING (category)
 """
 TOP_ITEMS_PER_CATEGORY_SQL = f"""
 WITH s AS (SELECT * FROM ({_STATS}) WHERE num >= {MIN_REVIEWS} AND avg IS NOT NULL),

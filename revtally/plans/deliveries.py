@@ -27,7 +27,7 @@ LATE_AFTER_DAYS = 30
 UPSERT_BATCHES = 4
 
 
-def judge_reviews(reviews: DataFrame) -> DataFrame:
+def check_reviews(reviews: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing rule, or null when the row is valid.
 
     Rules in order: ``rating`` (null or outside 1.0 to 5.0; half stars pass),
@@ -46,24 +46,24 @@ def validate_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Split reviews into a clean table and a quarantine table with reasons.
 
     The reviews are read with the declared schema (a type mismatch fails the
-    job before any row is read), judged once and kept for both writes.  The
+    job before any row is read), checked once and kept for both writes.  The
     returned rows are read back from the two written tables, so they show
     exactly what was stored: ``(review_id, crawled_at, valid, reason)``.
     """
     out = out_dir or run_dir(spark, "validate_reviews")
-    judged = judge_reviews(read_declared(spark, base_dir, "reviews")).persist(
+    checked = check_reviews(read_declared(spark, base_dir, "reviews")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         columns = [f.name for f in SCHEMAS["reviews"].fields]
-        judged.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(
+        checked.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(
             f"{out}/clean"
         )
-        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine"
         )
     finally:
-        judged.unpersist()
+        checked.unpersist()
     clean = spark.read.parquet(f"{out}/clean").select(
         "review_id", "crawled_at", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
     )

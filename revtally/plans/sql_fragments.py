@@ -1,6 +1,6 @@
 """DuckDB SQL pieces that state the word jobs' results independently of Spark.
 
-The job modules build their reference statements from these pieces; tests
+The job modules build their DuckDB statements from these pieces; tests
 run the statements with DuckDB over the same parquet tables registered as
 views under their table names, and compare them with the Spark results.
 """

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB at sf0.01."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB at sf0.01."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ CASES = [
     (best_rated.best_rated_global_ties, best_rated.BEST_RATED_GLOBAL_TIES_SQL),
     (best_rated.best_rated_all_categories, best_rated.BEST_RATED_ALL_CATEGORIES_SQL),
     (best_rated.labelled_report, best_rated.LABELLED_REPORT_SQL),
-    (best_rated.best_rated_reference_report, best_rated.BEST_RATED_REFERENCE_REPORT_SQL),
+    (best_rated.legacy_report_lines, best_rated.LEGACY_REPORT_LINES_SQL),
     (best_rated.render_report_lines, best_rated.RENDER_REPORT_LINES_SQL),
     (best_rated.category_report_sink, best_rated.CATEGORY_REPORT_SINK_SQL),
     (best_rated.top_items_per_category, best_rated.TOP_ITEMS_PER_CATEGORY_SQL),
@@ -70,7 +70,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck001, job, statement):
+def test_job_matches_duckdb_statement(spark, sf001, duck001, job, statement):
     df = job(spark, sf001)
     expected = duck001.sql(statement)
     assert df.columns == expected.columns
