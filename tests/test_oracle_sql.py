@@ -75,3 +75,22 @@ def test_job_matches_duckdb_statement(spark, sf001, duck001, job, statement):
     expected = duck001.sql(statement)
     assert df.columns == expected.columns
     assert bag(df.collect()) == bag(expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    import os
+
+    path = os.path.join(os.path.dirname(data_root.rstrip("/")) if not os.path.isdir(os.path.join(data_root, "odd")) else data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_duckdb_statement_on_odd_rows(spark, odd_dir, job, statement):
+    from tests.conftest import duck_for
+
+    df = job(spark, odd_dir)
+    expected = duck_for(odd_dir).sql(statement)
+    assert bag(df.collect()) == bag(expected.fetchall())
