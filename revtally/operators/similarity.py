@@ -7,9 +7,10 @@
    aggregates of a ``groupBy`` on the exploded words.
 3. Each band's ``rows`` values are hashed into one bucket key.  Sets sharing a
    bucket in any band are candidates: two sets with Jaccard similarity J are
-   candidates with probability ``1 - (1 - J**rows)**bands``; with 8 bands of 5
-   rows that is above 99.9% for J = 0.9, about 22% for J = 0.5 and 2% for
-   J = 0.3.
+   candidates with probability ``1 - (1 - J**rows)**bands``; with 10 bands of
+   8 rows that is 99.6% for J = 0.9, 4% for J = 0.5 and under 0.1% for
+   J = 0.3.  Word sets keep their stop words, so common words often hold the
+   minimum; long bands keep such unrelated sets out of shared buckets.
 4. Candidates are verified with the exact Jaccard similarity of their sets,
    and only pairs above the threshold are kept.
 
@@ -22,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 8
-ROWS = 5
+BANDS = 10
+ROWS = 8
 MIN_WORDS = 10
 THRESHOLD = 0.7
 
