@@ -138,3 +138,32 @@ def test_stream_counts_equal_batch_counts_after_restart(spark, sf001, scratch):
     batch = word_counts(remove_stopwords(tokenize(bucket_by_rating(reviews), "reviewText", keep=["bucket"]), stop), by=["bucket"])
     assert bag(streamed.collect()) == bag(batch.collect())
     assert os.path.isdir(f"{work}/checkpoint".replace("file:", ""))
+
+
+def test_review_batch_rerun_rewrites_the_same_reports(spark, sf001, scratch):
+    from revtally.plans.batch import review_batch_entry
+
+    out = f"{scratch}/batch"
+    def written():
+        best = spark.read.text(f"{out}/best_rated").collect()
+        words = spark.read.text(f"{out}/words").collect()
+        return bag(best), bag(words)
+
+    first = sorted(review_batch_entry(spark, sf001, out_dir=out).collect())
+    lines_first = written()
+    second = sorted(review_batch_entry(spark, sf001, out_dir=out).collect())
+    lines_second = written()
+    assert first == second and lines_first == lines_second
+    assert [r.report for r in first] == ["best_rated", "words_1", "words_2", "words_3", "words_4", "words_5"]
+    assert all(r.lines == 500 for r in first if r.report.startswith("words_"))
+
+
+def test_validation_tables_partition_the_input(spark, sf001, scratch):
+    out = f"{scratch}/validated"
+    result = deliveries.validate_reviews(spark, sf001, out_dir=out)
+    clean = spark.read.parquet(f"{out}/clean")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    total = spark.read.parquet(f"{sf001}/reviews.parquet").count()
+    assert clean.count() + quarantine.count() == total == result.count()
+    assert "reason" not in clean.columns and "reason" in quarantine.columns
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
