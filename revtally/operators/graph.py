@@ -1,19 +1,19 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
-
-Items are linked through the reviewers they share.  Labels start as each
-item's own id and shrink to the smallest id reachable:
-
-1. each reviewer takes the smallest label among its items;
-2. each item takes the smallest label among its reviewers (and its own);
-3. pointer jumping: an item whose label is another item adopts that item's
-   label, which halves long chains per round.
-
-Every step is a ``groupBy(...).agg(min)`` or an equi-join, so a very active
-reviewer (or a hot item) is folded by partial aggregation instead of landing
-in one task.  Labels are checkpointed to the session's checkpoint folder each
-round, which cuts the lineage and lets a lost executor's work be redone from
-the last round.  The loop ends when a round changes no label; only that count
-reaches the driver.
+"""Connected components by alternating star contractions.
+
+Edges point from a node to a smaller one.  Two steps alternate until the
+edges stop changing:
+
+* large star: every larger neighbour of a node is linked to the smallest node
+  of its neighbourhood;
+* small star: a node and its smaller neighbours are linked to the smallest of
+  them.
+
+Each step keeps the components and shortens paths, so that a chain of ``n``
+nodes needs a number of passes that grows with ``log n``; at the end every node
+points at the smallest node of its component.  Minima are folded by partial
+aggregation before the shuffle, and the joins are ordinary equi-joins that
+adaptive execution splits when one node has very many neighbours.  Edges are
+checkpointed in each pass to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,38 +21,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
-def connected_components(
-    edges: DataFrame, node: str = "asin", via: str = "reviewerID", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """``(node, component, size)``: component = smallest node id in its component."""
-    from revtally.session import shared_dir
-
-    shared_dir(edges.sparkSession)
-    links = edges.select(node, via).distinct().checkpoint(eager=True)
-    labels = links.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("vl"))
-        proposed = links.join(via_label, via).groupBy(node).agg(F.min("vl").alias("pl"))
-        step = labels.join(proposed, node, "left").select(
-            node, F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
-        jump = step.select(F.col(node).alias("_target"), F.col("label").alias("_jl"))
-        jumped = step.join(jump, step["label"] == jump["_target"], "left").select(
-            node, F.least("label", F.coalesce("_jl", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), node)
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "size")
+from revtally.session import shared_dir
+
+
+def _with_minimum(neighbours: DataFrame) -> DataFrame:
+    """``(u, v, m)``: each neighbour pair with the smallest of ``u`` and all its neighbours."""
+    least = neighbours.groupBy(F.col("u").alias("_u")).agg(F.min("v").alias("_v"))
+    # Stored minima make the join shuffle both sides, so that a hub can be split.
+    return neighbours.join(least.checkpoint(), F.col("u") == F.col("_u")).select(
+        "u", "v", F.least("u", "_v").alias("m")
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    larger = _with_minimum(both).where(F.col("v") > F.col("u"))
+    return larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    ends = _with_minimum(edges).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+    return ends.where(F.col("u") != F.col("v")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def smallest_reachable(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)``: every linked node with the smallest node it can reach.
+
+    ``links`` holds undirected links between ``a`` and ``b``.  Repeated links,
+    links with a null end and links of a node to itself change nothing; a node
+    that has no other link is not returned.
+    """
+    shared_dir(links.sparkSession)
+    edges = (
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .distinct().checkpoint()
+    )
+    before, now = None, _state(edges)
+    while now != before:
+        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+        before, now = now, _state(edges)
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def connected_components(edges: DataFrame, node: str = "asin", via: str = "reviewerID") -> DataFrame:
+    """``(node, component, size)``: nodes that share a ``via`` value, directly or through others.
+
+    ``component`` is the smallest node of the component and ``size`` its number
+    of nodes.  A null ``via`` links nothing.  Each node is linked to the
+    smallest node of every ``via`` value it has.
+    """
+    pairs = edges.where(F.col(node).isNotNull()).select(node, via).distinct()
+    firsts = pairs.where(F.col(via).isNotNull()).groupBy(F.col(via).alias("_via")).agg(F.min(node).alias("_first"))
+    links = pairs.join(firsts, F.col(via) == F.col("_via")).select(node, "_first")
+    reached = smallest_reachable(links, node, "_first")
+    labels = pairs.select(node).distinct().join(reached, F.col(node) == F.col("node"), "left").select(
+        F.col(node), F.coalesce("component", node).alias("component")
+    )
+    sizes = labels.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, F.col("component") == F.col("_c")).select(node, "component", "size")
