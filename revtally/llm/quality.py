@@ -6,24 +6,15 @@ patterns estimates how often good and bad documents get each vote.  The
 posterior probability of being good then decides, in place of a filter that
 every rule must pass.
 
-:func:`with_votes` measures texts, :func:`fit` estimates the rates from the
-votes of all documents, and :func:`posterior` is the probability as a column.
-The votes of R rules have at most 3**R patterns, whatever the number of
-documents, so that only those counts reach the driver.
-
-A null text has no words.  Empty tables give a model that follows the priors.
+A null text has no words.  The verdict on an empty table is an empty table.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.llm import frames
+from revtally.llm import frames, votes
 
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8  # words in a window that counts as repeated
@@ -97,63 +88,12 @@ def with_votes(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.withColumn("votes", F.array(*_rules().values()))
 
 
-@dataclass(frozen=True)
-class VoteModel:
-    """``against[c][r]``: how often rule r, when it votes, votes against documents of class c (0 bad, 1 good)."""
-
-    good: float
-    against: tuple[tuple[float, ...], tuple[float, ...]]
-
-
-def fit(votes: DataFrame, rounds: int = 50) -> VoteModel:
-    """Estimates the model from column ``votes`` of all rows.
+def fit(rows: DataFrame) -> votes.VoteModel:
+    """The vote model of all ``rows``.
 
-    Two classes alone do not say which of them is good, nor that one kind of
-    fault is no class of its own.  Beta priors say so: a rule is expected to
-    reject 0.1% of good documents and 30% of bad ones, with ten times the weight
-    of all votes and with a tenth of it.
+    Rules are lenient: one rejects about 0.1% of good documents.
     """
-    counts = [(r.votes, r["n"]) for r in votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()]
-    total = sum(n for _, n in counts)
-    width = len(_rules())
-    priors = ((0.3, 0.1 * total + 1), (0.001, 10 * total + 1))
-    model = VoteModel(0.9, tuple((p,) * width for p, _ in priors))
-    for _ in range(rounds):
-        sure = [(v, n, _probability(model, v)) for v, n in counts]
-        against = []
-        for good, (prior, weight) in enumerate(priors):
-            held = [(v, n * (p if good else 1 - p)) for v, n, p in sure]
-            against.append(tuple(
-                (prior * weight + sum(n for v, n in held if v[r] == 0))
-                / (weight + sum(n for v, n in held if v[r] is not None))
-                for r in range(width)
-            ))
-        model = VoteModel((sum(n * p for _, n, p in sure) + 0.9) / (total + 1), tuple(against))
-    return model
-
-
-def _weights(model: VoteModel) -> tuple[float, list[tuple[float, float]]]:
-    """Log odds of being good: the prior's, and each rule's for a vote against and for."""
-    bad, good = model.against
-    return math.log(model.good / (1 - model.good)), [
-        (math.log(g / b), math.log((1 - g) / (1 - b))) for b, g in zip(bad, good)
-    ]
-
-
-def _probability(model: VoteModel, votes: Sequence[int | None]) -> float:
-    odds, weights = _weights(model)
-    odds += sum(w[v] for w, v in zip(weights, votes) if v is not None)
-    return 1 / (1 + math.exp(-odds))
-
-
-def posterior(model: VoteModel, votes: str = "votes") -> Column:
-    """The probability that a document with these votes is good."""
-    odds, weights = _weights(model)
-    total = F.lit(odds)
-    for r, (against, for_it) in enumerate(weights):
-        vote = F.get(votes, F.lit(r))
-        total = total + F.when(vote == 0, against).when(vote == 1, for_it).otherwise(0.0)
-    return 1 / (1 + F.exp(-total))
+    return votes.fit(rows, len(_rules()), votes.Expectation(0.9, (0.3, 0.1), (0.001, 10)))
 
 
 def _base_failed() -> Column:
@@ -163,7 +103,7 @@ def _base_failed() -> Column:
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that pass the base checks and are good with probability ``least`` or more."""
     rows = frames.staged(with_votes(docs), "voted")
-    kept = rows.where(~_base_failed() & (posterior(fit(rows)) >= least))
+    kept = rows.where(~_base_failed() & (votes.posterior(fit(rows)) >= least))
     return frames.unpacked(kept)
 
 
@@ -175,7 +115,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = frames.table(spark, base_dir, "documents", "doc_id", "text")
     voted = with_votes(docs).select(F.col(frames.ROW)["doc_id"].alias("doc_id"), "_m", "votes")
     rows = frames.staged(voted, "votes")
-    quality = posterior(fit(rows))
+    quality = votes.posterior(fit(rows))
     return rows.select(
         "doc_id", *[_of(m).alias(m) for m in MEASURES], _base_failed().alias("base_failed"),
         (~_base_failed() & (quality >= 0.5)).alias("kept"), quality.alias("quality"),

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from revtally.llm import quality
+from revtally.llm import quality, votes
 
 
 def measures(text):
@@ -56,8 +56,8 @@ def test_good_documents_stay_and_junk_goes(spark):
 
 
 def test_posterior_column_matches_the_model(spark):
-    votes = [[0, 1, None, 1, 1, 1, 1]] * 3 + [[1] * 7] * 50 + [[None] * 7]
-    df = spark.createDataFrame([(v,) for v in votes], "votes array<int>")
+    rows = [[0, 1, None, 1, 1, 1, 1]] * 3 + [[1] * 7] * 50 + [[None] * 7]
+    df = spark.createDataFrame([(v,) for v in rows], "votes array<int>")
     model = quality.fit(df)
-    for v, p in df.select("votes", quality.posterior(model)).collect():
-        assert abs(p - quality._probability(model, v)) < 1e-12
+    for v, p in df.select("votes", votes.posterior(model)).collect():
+        assert abs(p - votes.probability(model, v)) < 1e-12
