@@ -2,7 +2,8 @@
 
 Strict patterns with checks give the base spans.  Looser patterns propose
 further candidates: addresses with a spelled-out "at" and "dot", phone numbers
-without a country prefix, and card-like numbers.  Labelers vote on all of them
+without a country prefix, and numbers that a strict pattern joins with their
+neighbours.  Labelers vote on all of them
 by pattern, by lists of known beginnings and endings, by the words before, and
 by what touches the span.  Expectation-maximisation estimates how reliable the
 labelers are; their joint verdict then trains a naive Bayes classifier over the
@@ -36,7 +37,7 @@ _AT, _DOT = r"\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?", r"(?:\.|\x20?(?:\(dot\)|\
 LOOSE = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
     "card": r"(?<![0-9.+-])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{3,4}(?![0-9-])",
-    "phone": r"(?<![0-9.+-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    "phone": r"(?<![0-9.+-])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
 # Known endings of host names, and first digits of card issuers.
 _ENDINGS = r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|it|nl|ch|at|us|ca)$"
@@ -54,9 +55,9 @@ def _found(text: Column, pattern: str) -> Column:
     steps = F.arrays_zip(between.alias("between"), matches.alias("value"))
 
     def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["0"])
-        stop = start + F.coalesce(F.length(x["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), x["1"].alias("value"))
+        start = done["at"] + F.length(x["between"])
+        stop = start + F.coalesce(F.length(x["value"]), F.lit(0))
+        span = F.struct(start.alias("start"), stop.alias("stop"), x["value"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
@@ -108,7 +109,7 @@ def _judged(text: Column, kind: str, span: Column, strict: bool) -> Column:
         "ip": ~value.rlike(r"^(?:0|127|255)\."), "phone": ~digits.rlike(r"^(?:0000|1234)"),
     }[kind]
     ballots = F.array(
-        F.lit(int(strict)), _vote(known, ~known), _vote(before.rlike(_CUES), before.rlike(_OTHER_NUMBERS)),
+        F.lit(1 if strict else None).cast("int"), _vote(known, ~known), _vote(before.rlike(_CUES), before.rlike(_OTHER_NUMBERS)),
         _vote(F.lit(False), before.rlike(r"\w$") | after.rlike(r"^\w")),
     )
     form = F.regexp_replace(F.regexp_replace(value, r"[\w%+-]*[A-Za-z][\w%+-]*", "a"), "[0-9]", "9")
@@ -131,11 +132,12 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("taken", F.concat(*KINDS))
     apart = lambda s: ~F.exists("taken", lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
     possible = {"email": body.rlike(r"(?:\(at\)|\[at\]| at )"), "card": body.rlike("[0-9]{4}"), "phone": body.rlike("[0-9]{4}")}
+    judge = lambda kind, strict: lambda s: _judged(body, kind, s, strict)
     parts = []
     for kind in KINDS:
-        parts.append(F.transform(kind, lambda s, k=kind: _judged(body, k, s, True)))
+        parts.append(F.transform(kind, judge(kind, True)))
         if kind in LOOSE:
-            more = F.transform(F.filter(_found(body, LOOSE[kind]), apart), lambda s, k=kind: _judged(body, k, s, False))
+            more = F.transform(F.filter(_found(body, LOOSE[kind]), apart), judge(kind, False))
             parts.append(F.when(possible[kind], more))
     blank = F.array_compact(F.array(*parts))
     return rows.select(frames.ROW, F.flatten(blank).alias("candidates"))
@@ -148,8 +150,11 @@ def _classifier(rows: DataFrame) -> Column:
     sure = each.withColumn("p", votes.posterior(model)).select(F.explode("features").alias("feature"), "p")
     counts = sure.groupBy("feature").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect()
     yes, no = (sum(r[c] for r in counts) / 4 + 1 for c in ("yes", "no"))
-    weights = {r.feature: math.log((r.yes + 1) / (yes + 2)) - math.log((r["no"] + 1) / (no + 2)) for r in counts}
-    pairs = [F.lit(x) for pair in [("", math.log(yes / no)), *sorted(weights.items())] for x in pair]
+    even = math.log(yes / no)
+    # Each feature starts as if seen twice in the usual mix, so that a rare one says little.
+    start = [2 * x / (yes + no) for x in (yes, no)]
+    weights = {r.feature: math.log((r.yes + start[0]) / (r["no"] + start[1])) - even for r in counts}
+    pairs = [F.lit(x) for pair in [("", even), *sorted(weights.items())] for x in pair]
     return F.create_map(*pairs)
 
 
@@ -159,3 +164,45 @@ def with_spans(candidates: DataFrame, sure: float = 0.9) -> DataFrame:
     odds = lambda c: F.aggregate(c["features"], F.col("weights")[""], lambda a, f: a + F.col("weights")[f])
     chosen = F.filter("candidates", lambda c: c["strict"] | (odds(c) > math.log(sure / (1 - sure))))
     return rows.withColumn("spans", chosen).drop("weights")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by its kind in angle brackets."""
+
+    def step(done: Column, s: Column) -> Column:
+        clear = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        parts = F.concat(done["parts"], F.array(clear, F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
+        longer = F.struct(s["stop"].alias("at"), parts.alias("parts"))
+        return F.when(s["stop"] > done["at"], longer).otherwise(done)
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["stop"], s["kind"])))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, step, rest))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with the personal data in ``text`` replaced by ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>``."""
+    rows = with_spans(frames.staged(with_candidates(docs), "candidates"))
+    text = _masked(F.col(frames.ROW)["text"], F.col("spans"))
+    return frames.unpacked(rows.withColumn("text", text), "text").select(*[f"`{c}`" for c in docs.columns])
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document.
+
+    Returns ``(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans)``.
+    The counts and the digest cover the base spans; ``spans`` lists all as
+    ``kind:start:end``, in order of kind and place.
+    """
+    docs = frames.table(spark, base_dir, "documents", "doc_id", "text")
+    found = with_candidates(docs).select(F.col(frames.ROW)["doc_id"].alias("doc_id"), "candidates")
+    rows = with_spans(frames.staged(found, "candidates"))
+    place = {k: i for i, k in enumerate(KINDS)}
+    order = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])
+    ranked = F.array_sort(F.transform("spans", lambda s: F.struct(order[s["kind"]], s["start"], s["stop"], s["kind"].alias("kind"))))
+    listed = F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+    base = F.filter("candidates", lambda c: c["strict"])
+    digest = F.sha2(F.array_join(F.transform(base, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",").cast("binary"), 256)
+    count = lambda kind: F.size(F.filter(base, lambda c: c["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return rows.select("doc_id", *map(count, KINDS), digest.alias("base_sha256"), F.array_join(listed, ",").alias("spans"))
