@@ -80,7 +80,7 @@ class Hasher:
         if len(self.seen) > 1_000_000:
             self.seen.clear()
         seen = self.seen
-        for word in set(words) - seen.keys():
+        for word in set(words).difference(seen):
             seen[word] = xxhash.xxh64_intdigest(word)
         return np.fromiter(map(seen.__getitem__, words), np.uint64, len(words))
 

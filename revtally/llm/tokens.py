@@ -103,7 +103,7 @@ def token_counts(docs: DataFrame, pieces: list[bytes]) -> DataFrame:
                 words = (text.as_py() or "").encode().split()
                 if len(known) > WORDS_HELD:
                     known.clear()
-                for word in set(words) - known.keys():
+                for word in set(words).difference(known):
                     known[word] = counter.count(b" " + word) or 0
                 pieces = list(map(known.__getitem__, words))
                 unknown = pieces.count(0)
