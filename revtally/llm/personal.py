@@ -143,9 +143,12 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.select(frames.ROW, F.flatten(blank).alias("candidates"))
 
 
-def _classifier(rows: DataFrame) -> Column:
-    """Log odds, as a function of ``features``, that a span is personal data: a map from feature to weight."""
-    each = rows.select(F.explode("candidates").alias("c")).select("c.votes", "c.features")
+def classifier(rows: DataFrame) -> Column:
+    """The weight of each feature in the log odds that a span is personal data, as a map.
+
+    ``rows`` is the result of :func:`with_candidates`.
+    """
+    each = frames.staged(rows.select(F.explode("candidates").alias("c")).select("c.votes", "c.features"), "candidate-votes")
     model = votes.fit(each, 4, votes.Expectation(0.8, (0.6, 1.0), (0.05, 1.0)))
     sure = each.withColumn("p", votes.posterior(model)).select(F.explode("features").alias("feature"), "p")
     counts = sure.groupBy("feature").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect()
@@ -159,8 +162,8 @@ def _classifier(rows: DataFrame) -> Column:
 
 
 def with_spans(candidates: DataFrame, sure: float = 0.9) -> DataFrame:
-    """The stored result of :func:`with_candidates` with ``spans``: base spans, and others above ``sure``."""
-    rows = candidates.withColumn("weights", _classifier(candidates))
+    """The result of :func:`with_candidates` with ``spans``: base spans, and others above ``sure``."""
+    rows = candidates.withColumn("weights", classifier(candidates))
     odds = lambda c: F.aggregate(c["features"], F.col("weights")[""], lambda a, f: a + F.col("weights")[f])
     chosen = F.filter("candidates", lambda c: c["strict"] | (odds(c) > math.log(sure / (1 - sure))))
     return rows.withColumn("spans", chosen).drop("weights")
@@ -182,8 +185,11 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with the personal data in ``text`` replaced by ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>``."""
-    rows = with_spans(frames.staged(with_candidates(docs), "candidates"))
+    """``docs`` with the personal data in ``text`` replaced by ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>``.
+
+    Texts are searched twice, which costs less than storing them between the two readings.
+    """
+    rows = with_spans(with_candidates(docs))
     text = _masked(F.col(frames.ROW)["text"], F.col("spans"))
     return frames.unpacked(rows.withColumn("text", text), "text").select(*[f"`{c}`" for c in docs.columns])
 

@@ -101,10 +101,15 @@ def _base_failed() -> Column:
 
 
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that pass the base checks and are good with probability ``least`` or more."""
-    rows = frames.staged(with_votes(docs), "voted")
-    kept = rows.where(~_base_failed() & (votes.posterior(fit(rows)) >= least))
-    return frames.unpacked(kept)
+    """The rows of ``docs`` that pass the base checks and are good with probability ``least`` or more.
+
+    Texts are measured twice, which costs less than storing them between the two readings.
+    """
+    rows = with_votes(docs)
+    quality = votes.posterior(fit(frames.staged(rows.select("votes"), "votes")))
+    # The row number keeps Spark from moving the filter below the measures, which it would repeat for each rule.
+    numbered = rows.withColumn("_at", F.monotonically_increasing_id())
+    return frames.unpacked(numbered.where((F.col("_at") >= 0) & ~_base_failed() & (quality >= least)))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
