@@ -98,7 +98,7 @@ def in_categories(items: DataFrame, categories: Sequence[str] = REPORT_CATEGORIE
 
 def in_all_categories(items: DataFrame) -> DataFrame:
     """One row per item row and distinct category string it lists."""
-    return items.withColumn("category", F.explode(F.array_distinct("categories")))
+    return items.withColumn("category", F.explode(F.array_compact(F.array_distinct("categories"))))
 
 
 def category_membership(
@@ -109,7 +109,7 @@ def category_membership(
     ``categories=None`` takes every category string found.
     """
     if categories is None:
-        cats = F.array_distinct("categories")
+        cats = F.array_compact(F.array_distinct("categories"))
     else:
         cats = F.array_intersect(F.col("categories"), wanted_array(categories))
     return meta.select("asin", F.explode(cats).alias("category")).distinct()

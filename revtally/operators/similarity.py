@@ -106,7 +106,7 @@ def near_duplicate_pairs(
     ia = ids.select(F.col(doc_id).alias("x"), F.col("set_id").alias("set_a"))
     ib = ids.select(F.col(doc_id).alias("y"), F.col("set_id").alias("set_b"))
     across = similar_set_pairs(sets, threshold=threshold).join(ia, "set_a").join(ib, "set_b")
-    same = ia.join(ib, F.col("set_a") == F.col("set_b")).select("x", "y", F.lit(1.0).alias("similarity"))
+    same = ia.join(ib, (F.col("set_a") == F.col("set_b")) & (F.col("x") < F.col("y"))).select("x", "y", F.lit(1.0).alias("similarity"))
     pairs = across.select("x", "y", "similarity").unionByName(same).where(F.col("x") != F.col("y"))
     return pairs.groupBy(
         F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b")

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from revtally.functions.text import clean_text, join_lines, token_array
 
-# Stop-word lists at most this long are inlined as a literal set where a job
-# filters tokens inside an array (bigrams); longer lists use a join.
-INLINE_STOPWORDS_MAX = 50_000
-
 
 def cleaned(text: str | Column, split_lines: bool = False) -> Column:
     """The normal form of a text; ``split_lines`` makes line breaks separate words."""
@@ -72,16 +68,9 @@ def word_counts(tokens: DataFrame, by: Sequence[str] = (), column: str = "word")
     return tokens.groupBy(*by, column).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def stopword_list(stop: DataFrame, limit: int = INLINE_STOPWORDS_MAX) -> list[str] | None:
-    """The stop words as a Python list when there are at most ``limit`` of them.
-
-    Returns ``None`` beyond the limit; callers then fall back to a join.  Only
-    ``limit + 1`` rows ever reach the driver.
-    """
-    rows = stop.select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted({r["word"] for r in rows})
+def stopword_list(stop: DataFrame) -> list[str]:
+    """The distinct stop words as a sorted Python list: one short file that does not grow with the data."""
+    return sorted(r["word"] for r in stop.select("word").distinct().collect())
 
 
 def kept_token_array(
@@ -102,31 +91,16 @@ def bigrams(
     """One row per pair of consecutive non-stop tokens: ``(*keep, bigram)``.
 
     Stop words are removed first, so a pair may span them; no pair spans two
-    rows.  A short stop-word list is applied inside each row's token array,
-    so no shuffle happens before counting.  A long one is joined against the
-    token occurrences, and the next kept token is found with a window per row.
+    rows.  The list is applied inside each row's token array, so no shuffle
+    happens before counting.
     """
-    words = stopword_list(stop)
-    if words is not None:
-        arrays = kept_token_array(df, text, words, keep)
-        n = F.size("tokens")
-        pairs = F.when(n < 2, F.array().cast("array<string>")).otherwise(
-            F.zip_with(
-                F.slice("tokens", 1, n - 1),
-                F.slice("tokens", 2, n - 1),
-                lambda a, b: F.concat_ws(" ", a, b),
-            )
+    arrays = kept_token_array(df, text, stopword_list(stop), keep)
+    n = F.size("tokens")
+    pairs = F.when(n < 2, F.array().cast("array<string>")).otherwise(
+        F.zip_with(
+            F.slice("tokens", 1, n - 1),
+            F.slice("tokens", 2, n - 1),
+            lambda a, b: F.concat_ws(" ", a, b),
         )
-        return arrays.select(*keep, F.explode(pairs).alias("bigram"))
-
-    from pyspark.sql import Window
-
-    with_id = df.withColumn("_row", F.monotonically_increasing_id())
-    toks = tokenize(with_id, text, keep=["_row", *keep], with_pos=True)
-    toks = remove_stopwords(toks, stop)
-    nxt = F.lead("word").over(Window.partitionBy("_row").orderBy("pos"))
-    return (
-        toks.withColumn("_next", nxt)
-        .where(F.col("_next").isNotNull())
-        .select(*keep, F.concat_ws(" ", "word", "_next").alias("bigram"))
     )
+    return arrays.select(*keep, F.explode(pairs).alias("bigram"))

@@ -112,7 +112,7 @@ def items_in_categories(
 def ranked_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Qualifying enriched items ranked by average, best first, ties sharing a rank."""
     items = qualifying_items(spark, base_dir).select("asin", "title", "num", "avg")
-    ranked = global_rank(items, [F.col("avg").desc_nulls_last()], "rnk", ties=["avg"])
+    ranked = global_rank(items, [F.col("avg").desc_nulls_last(), F.col("asin")], "rnk", ties=["avg"])
     return ranked.select("asin", "title", "num", "avg", "rnk")
 
 
@@ -330,7 +330,8 @@ def metadata_without_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = inputs.metadata(spark, base_dir, "asin").groupBy("asin").agg(
         F.count(F.lit(1)).alias("n_meta_rows")
     )
-    return meta.join(inputs.reviews(spark, base_dir, "asin"), "asin", "left_anti")
+    # Distinct items first: a popular item then meets the join as one row.
+    return meta.join(inputs.reviews(spark, base_dir, "asin").distinct(), "asin", "left_anti")
 
 
 def category_label_variants(

@@ -18,10 +18,7 @@ TOPIC_TERMS = 10
 
 
 def _stop_list(spark: SparkSession, base_dir: str) -> list[str]:
-    words = stopword_list(inputs.stop_words(spark, base_dir))
-    if words is None:
-        raise ValueError("stop-word list too long to inline into the feature expression")
-    return words
+    return stopword_list(inputs.stop_words(spark, base_dir))
 
 
 def labelled_captures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -170,8 +170,10 @@ def top_words_per_item(
     stop = inputs.stop_words(spark, base_dir)
     counts = word_counts(
         remove_stopwords(tokenize(reviews, "reviewText", keep=["asin"]), stop), by=["asin"]
-    ).join(qualifying.select("asin"), "asin", "left_semi")
-    return top_k(counts, k, by_count_then_word(), by=["asin"]).select("asin", "word", "cnt", "rnk")
+    )
+    # The cut comes first, so that an item brings at most k words to the join.
+    best = top_k(counts, k, by_count_then_word(), by=["asin"])
+    return best.join(qualifying.select("asin"), "asin", "left_semi").select("asin", "word", "cnt", "rnk")
 
 
 def document_frequency_by_rating(
@@ -284,7 +286,7 @@ def review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def stopword_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of tokens the stop-word list removes, per text source."""
     stop = inputs.stop_words(spark, base_dir, distinct=True)
-    corpus = spread_narrow(inputs.corpus(spark, base_dir, "corpus", "value"))
+    corpus = spread_narrow(inputs.corpus(spark, base_dir, "corpus", "value").where(F.col("corpus").isin("novels", "quotes")))
     corpus_tokens = tokenize(
         corpus.withColumnRenamed("corpus", "source"), "value", keep=["source"], split_lines=True
     )
@@ -294,9 +296,7 @@ def stopword_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         keep=["source"],
     )
     shares = stop_share(corpus_tokens.unionByName(review_tokens), stop, "source")
-    sources = spark.createDataFrame(
-        [("novels",), ("quotes",), ("reviews",)], "source string"
-    ).unionByName(inputs.corpus(spark, base_dir, "corpus").select(F.col("corpus").alias("source"))).distinct()
+    sources = spark.createDataFrame([("novels",), ("quotes",), ("reviews",)], "source string")
     return sources.join(shares, "source", "left").select(
         "source",
         F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),

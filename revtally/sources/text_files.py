@@ -28,11 +28,13 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toUri().toString().rstrip("/")
 
 
-def _relative(file_path, folder_uri: str):
-    """Path of a file relative to the scanned folder, with URI escapes decoded."""
+def _relative(file_path, folder_uri: str, escaped: bool):
+    """Path of a file relative to the scanned folder; URI escapes are decoded if it has any."""
     folder_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", folder_uri)
     pattern = "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(folder_path.lstrip("/")) + "/(.*)$"
-    return F.url_decode(F.regexp_extract(file_path, pattern, 1))
+    name = F.regexp_extract(file_path, pattern, 1)
+    # A plus sign stands for itself in a path, but for a space where url_decode expects a form.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))) if escaped else name
 
 
 def read_lines(
@@ -58,7 +60,7 @@ def read_lines(
             .option("recursiveFileLookup", "true")
             .load(path)
             .select(
-                _relative(F.col("path"), folder).alias("file_name"),
+                _relative(F.col("path"), folder, escaped=False).alias("file_name"),
                 F.col("content").cast("string").alias("content"),
             )
         )
@@ -76,7 +78,7 @@ def read_lines(
             spark.read.option("recursiveFileLookup", "true")
             .text(path)
             .select(
-                _relative(F.col("_metadata.file_path"), folder).alias("file_name"),
+                _relative(F.col("_metadata.file_path"), folder, escaped=True).alias("file_name"),
                 F.col("value").alias("text"),
             )
         )

@@ -9,6 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library too, from wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
+
 TABLES = ["reviews", "product_meta", "corpus_lines", "stop_words"]
 
 
