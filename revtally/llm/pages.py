@@ -205,8 +205,11 @@ def labelled(pages: Iterable[str]) -> Iterator[tuple[list[list[str]], list[int]]
 def fit(pages: DataFrame) -> PageField:
     """The field of ``pages (html)``, trained on a bounded sample."""
     usable = pages.where((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike(r"(?i)<(article|main)\b"))
-    sample = usable.select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect()
-    return train(labelled(r.html for r in sample))
+    # Hashes choose the pages, so that only chosen pages reach the driver, and copies once.
+    ranked = usable.select("html", F.xxhash64("html").alias("hash"))
+    last = ranked.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).agg(F.max("hash")).first()[0]
+    sample = ranked.where(F.col("hash") <= F.lit(last).cast("bigint")).distinct().collect()
+    return train(labelled(r.html for r in sorted(sample, key=lambda r: (r.hash, r.html))))
 
 
 def main_text(page: str, model: PageField) -> str:
