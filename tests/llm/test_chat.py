@@ -40,15 +40,35 @@ def test_read_back_equals_input_and_shared_turns_appear_once(spark):
     for n in chat.prefix_trees(df)[0].collect():
         trees[n.tree].append(n)
     prefixes = {tuple(t[1:] for t in turns[: k + 1]) for turns in want.values() for k in range(len(turns))}
-    assert sum(map(len, trees.values())) == len(prefixes)
-    for nodes in trees.values():
-        nodes.sort(key=lambda n: n.start)
+    assert sum(len(n.turns) for runs in trees.values() for n in runs) == len(prefixes)
+    for runs in trees.values():
+        runs.sort(key=lambda n: n.start)
         at = 0
-        for n in nodes:
-            assert n.start == at and n.length == len(n.turn)
+        for n in runs:
+            assert n.start == at and n.length == sum(len(t.turn) for t in n.turns)
             assert sum(a.stop - a.start for a in n.ancestors) == n.position
             assert all(a.stop <= n.start for a in n.ancestors)
-            at += n.length
+            for t in n.turns:
+                at += len(t.turn)
+                assert t.stop == at
+
+
+def test_attention_covers_exactly_the_turns_above(spark):
+    texts = {1: "abc", 2: "abd", 3: "ab", 4: "ae", 5: "abcf", 6: "abc", 7: "x", 8: "abdgh", 9: "abdgi"}
+    rows = [(conv, turn, "user", word) for conv, turns in texts.items() for turn, word in enumerate(turns)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    trees, leaves = chat.prefix_trees(df)
+    runs = trees.collect()
+    turn = {(n.tree, t.stop): t.turn for n in runs for t in n.turns}
+    paths = set()
+    for n in runs:
+        seen = "".join(
+            turn[key][7] for key in sorted(turn) if key[0] == n.tree and any(a.start < key[1] <= a.stop for a in n.ancestors)
+        )
+        paths |= {seen + "".join(t.turn[7] for t in n.turns[: k + 1]) for k in range(len(n.turns))}
+    assert paths == {turns[: k + 1] for turns in texts.values() for k in range(len(turns))}
+    read = {r.conv_id: "".join(t.turn[7] for t in r.turns) for r in chat.read_back(trees, leaves).collect()}
+    assert read == texts
 
 
 def test_empty_table(spark):
