@@ -100,7 +100,7 @@ def near_duplicate_pairs(
     )
     # The word sets feed the signatures, the verification and the id pairs;
     # checkpointing them once keeps the texts from being tokenized per branch.
-    members = sized.select(doc_id, F.xxhash64("words").alias("set_id"), "words").checkpoint(eager=True)
+    members = sized.select(doc_id, F.md5(F.array_join("words", " ")).alias("set_id"), "words").checkpoint(eager=True)
     sets = members.select("set_id", "words").dropDuplicates(["set_id"])
     ids = members.select(doc_id, "set_id").distinct()
     ia = ids.select(F.col(doc_id).alias("x"), F.col("set_id").alias("set_a"))

@@ -49,7 +49,7 @@ from revtally.operators.ratings import (
 from revtally.plans import inputs
 from revtally.plans.sql_fragments import BUCKET, REPORT_CATEGORIES as CATS_SQL, REVIEW_DAY
 from revtally.session import run_dir
-from revtally.sinks.reports import read_ranked, write_ranked
+from revtally.sinks.reports import read_records, write_ranked
 
 # Labels of the legacy report, which swapped the last two sections.
 LEGACY_LABELS = (
@@ -59,8 +59,12 @@ LEGACY_LABELS = (
     ("Toys & Games", "Video Games"),
 )
 
+# A report line ends with its count and average; titles before them may hold line breaks.
+REPORT_LINE_END = r"\t[0-9]+\t(?:None|[0-9.Ee+-]+)$"
+
 SWEEP_THRESHOLDS = (1, 10, 50, 100, 500, 1000)
 TOP_ITEMS_K = 10
+TREND_BREAK = 0.5  # stars
 TOP_REVIEWERS_K = 100
 
 
@@ -220,7 +224,7 @@ def legacy_report_lines(spark: SparkSession, base_dir: str, out_dir: str | None
             report_field("avg", "float"),
         ).alias("line"),
     ).checkpoint(eager=True)
-    write_ranked(lines, out_dir or run_dir(spark, "legacy_report"), F.col("line"), ["section", "line"])
+    write_ranked(lines, out_dir or run_dir(spark, "legacy_report"), F.col("line"), ["section", "line"], bounded=True)
     return lines
 
 
@@ -240,7 +244,7 @@ def category_report_sink(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the category report and read it back as ``(pos, line)`` in file order."""
     path = out_dir or run_dir(spark, "category_report_sink")
     write_category_report(best_rated_frame(spark, base_dir), path)
-    return read_ranked(spark, path)
+    return read_records(spark, path, REPORT_LINE_END)
 
 
 def top_items_per_category(
@@ -367,31 +371,42 @@ def _loose_python(s: str) -> str:
     return s.replace("&amp;", "&").lower()
 
 
+def _monthly_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, rating sum and rating count per item and month; rows without a day have a null month."""
+    reviews = inputs.reviews(spark, base_dir, "asin", "overall", "unixReviewTime", "reviewTime")
+    return reviews.groupBy("asin", month_start(review_day()).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_month"), F.sum("overall").alias("s"), F.count("overall").alias("c")
+    )
+
+
+def _running(monthly: DataFrame) -> DataFrame:
+    """``monthly`` with ``cum_num`` and ``cum_avg`` over an item's months so far, which the calendar bounds."""
+    w = Window.partitionBy("asin").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumns(
+        {"cum_num": F.sum("n_month").over(w), "cum_avg": F.sum("s").over(w) / F.sum("c").over(w)}
+    )
+
+
 def item_running_average(
     spark: SparkSession, base_dir: str, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:
     """Running review count and mean rating per month of each item with enough rows.
 
-    Rows are rolled up per (item, month) first; the running window then spans
-    one item's months, which is bounded by the calendar.
+    Rows are rolled up per (item, month) before anything else, so a popular
+    item is a few rows from then on.
     """
-    reviews = inputs.reviews(spark, base_dir, "asin", "overall", "unixReviewTime", "reviewTime")
-    qualifying = min_support(review_counts_table(spark, base_dir), min_reviews).select("asin")
-    monthly = (
-        reviews.join(qualifying, "asin", "left_semi")
-        .withColumn("month", month_start(review_day()))
-        .where(F.col("month").isNotNull())
-        .groupBy("asin", "month")
-        .agg(F.count(F.lit(1)).alias("n_month"), F.sum("overall").alias("s"), F.count("overall").alias("c"))
-    )
-    w = Window.partitionBy("asin").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return monthly.select(
-        "asin",
-        "month",
-        "n_month",
-        F.sum("n_month").over(w).alias("cum_num"),
-        (F.sum("s").over(w) / F.sum("c").over(w)).alias("cum_avg"),
-    )
+    monthly = _monthly_ratings(spark, base_dir)
+    monthly = monthly.withColumn("num", F.sum("n_month").over(Window.partitionBy("asin")))
+    kept = min_support(monthly, min_reviews).where(F.col("month").isNotNull())
+    return _running(kept).select("asin", "month", "n_month", "cum_num", "cum_avg")
+
+
+def item_rating_trend_breaks(spark: SparkSession, base_dir: str, least: float = TREND_BREAK) -> DataFrame:
+    """Months in which an item's running mean rating moves by more than ``least`` stars."""
+    running = _running(_monthly_ratings(spark, base_dir).where(F.col("month").isNotNull()))
+    before = F.lag("cum_avg").over(Window.partitionBy("asin").orderBy("month"))
+    moved = running.withColumn("prev_avg", before).where(F.abs(F.col("cum_avg") - F.col("prev_avg")) > least + 1e-9)
+    return moved.select("asin", "month", "cum_num", "prev_avg", "cum_avg")
 
 
 def min_support_sweep(
@@ -592,6 +607,15 @@ SELECT asin, month, n_month,
        sum(s) OVER (PARTITION BY asin ORDER BY month) / sum(c) OVER (PARTITION BY asin ORDER BY month) AS cum_avg
 FROM mo
 """
+ITEM_RATING_TREND_BREAKS_SQL = f"""
+WITH r AS (SELECT asin, overall, CAST(date_trunc('month', {REVIEW_DAY}) AS DATE) AS month FROM reviews),
+mo AS (SELECT asin, month, count(*) AS n, sum(overall) AS s, count(overall) AS c FROM r
+       WHERE month IS NOT NULL GROUP BY asin, month),
+cum AS (SELECT asin, month, CAST(sum(n) OVER w AS BIGINT) AS cum_num, sum(s) OVER w / sum(c) OVER w AS cum_avg
+        FROM mo WINDOW w AS (PARTITION BY asin ORDER BY month)),
+p AS (SELECT *, lag(cum_avg) OVER (PARTITION BY asin ORDER BY month) AS prev_avg FROM cum)
+SELECT asin, month, cum_num, prev_avg, cum_avg FROM p WHERE abs(cum_avg - prev_avg) > {TREND_BREAK} + 1e-9
+"""
 MIN_SUPPORT_SWEEP_SQL = f"""
 WITH n AS (SELECT asin, count(*) AS num FROM reviews GROUP BY asin),
 t AS (SELECT unnest({list(SWEEP_THRESHOLDS)}) AS threshold)

@@ -187,7 +187,7 @@ def capture_batches(reviews: DataFrame, n: int) -> list[DataFrame]:
     if n <= 1:
         return [reviews]
     qs = [i / n for i in range(1, n)]
-    cuts = reviews.agg(F.percentile_approx(t, qs, 10000).alias("q")).first()["q"]
+    cuts = reviews.agg(F.percentile_approx(t, qs, 10000).alias("q")).first()["q"] or []
     bounds = [None, *cuts, None]
     batches = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -200,20 +200,27 @@ def capture_batches(reviews: DataFrame, n: int) -> list[DataFrame]:
     return batches
 
 
-def run_upsert(spark: SparkSession, batches: list[DataFrame], table_dir: str) -> DataFrame:
-    """Apply batches in order, one committed table version per batch.
+def run_upsert(spark: SparkSession, captures: DataFrame, table_dir: str, n_batches: int = UPSERT_BATCHES) -> DataFrame:
+    """Merge the captures that the table below ``table_dir`` has not seen, in time order.
 
-    Version ``v=i`` holds the table after batch ``i``.  A rerun skips every
-    version already committed and resumes from the last one, so a run stopped
-    between batches continues where it stopped, and a stopped write is simply
-    redone.
+    Version ``v=i`` holds the table after its ``i``-th merge.  A run starts from
+    the last committed version and merges the captures missing there, so a run
+    stopped between batches is completed by the next, new deliveries (late ones
+    too) are picked up, and a run without news writes nothing.
     """
-    current = None
-    for i, batch in enumerate(batches):
-        path = f"{table_dir}/v={i:05d}"
-        if not _committed(spark, path):
-            merge_captures(current, batch).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    version = lambda i: f"{table_dir}/v={i:05d}"
+    done = 0
+    while _committed(spark, version(done)):
+        done += 1
+    current = spark.read.parquet(version(done - 1)) if done else None
+    if current is not None:
+        seen = current.select("review_id", F.explode("captures").alias("crawled_at"))
+        captures = captures.join(seen, ["review_id", "crawled_at"], "left_anti")
+        if captures.isEmpty():
+            return current
+    for i, batch in enumerate(capture_batches(captures, n_batches), done):
+        merge_captures(current, batch).write.mode("overwrite").parquet(version(i))
+        current = spark.read.parquet(version(i))
     return current
 
 
@@ -222,7 +229,7 @@ def current_reviews_upsert(
 ) -> DataFrame:
     """The current-reviews table after merging all captures in time-ordered batches."""
     reviews = inputs.reviews(spark, base_dir, *_CURRENT_COLUMNS)
-    table = run_upsert(spark, capture_batches(reviews, n_batches), out_dir or run_dir(spark, "current_reviews"))
+    table = run_upsert(spark, reviews, out_dir or run_dir(spark, "current_reviews"), n_batches)
     return table.select(*_CURRENT_COLUMNS, F.size("captures").cast("bigint").alias("n_captures"))
 
 

@@ -34,11 +34,12 @@ from revtally.plans.corpus import stop_share
 from revtally.plans.inputs import spread_narrow
 from revtally.plans.sql_fragments import BUCKET, CLEAN, REPORT_CATEGORIES as CATS_SQL
 from revtally.plans.sql_fragments import STOP, tokens_of
-from revtally.session import run_dir
+from revtally.session import run_dir, shared_dir
 from revtally.sinks.reports import read_grouped, word_count_line, write_grouped
 
 RATING_TOP_K = 500
 REVIEW_TOP_K = 2000
+TRACKED_WORDS = 100_000
 SUMMARY_TOP_K = 100
 CATEGORY_TOP_K = 200
 ITEM_TOP_K = 20
@@ -110,7 +111,7 @@ def bucket_tsv_sink(
 ) -> DataFrame:
     """Write the per-bucket reports and read them back as ``(bucket, pos, line)``."""
     path = out_dir or run_dir(spark, "bucket_tsv_sink")
-    write_bucket_reports(top_words_by_rating_frame(spark, base_dir, k), path)
+    write_bucket_reports(top_words_by_rating_frame(spark, base_dir, k).checkpoint(eager=True), path)
     return read_grouped(spark, path, "bucket")
 
 
@@ -121,16 +122,39 @@ def review_text_top_words(spark: SparkSession, base_dir: str, k: int = REVIEW_TO
     return top_k(word_counts(kept), k, by_count_then_word())
 
 
+def _review_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    reviews = inputs.reviews(spark, base_dir, "reviewText", spread=True)
+    return remove_stopwords(tokenize(reviews, "reviewText"), inputs.stop_words(spark, base_dir))
+
+
+def sketched_top_words(tokens: DataFrame, k: int, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """``(word, cnt_est)``: at most ``k`` frequent words of ``tokens (word)``, from one pass.
+
+    Every task keeps a sketch of at most ``tracked`` words, whatever the
+    vocabulary, and only sketches are shuffled.  With the default, estimates
+    are off by less than 1 in 10,000 tokens.
+    """
+    top = tokens.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").alias("cnt_est"))
+
+
 def approx_top_words(spark: SparkSession, base_dir: str, k: int = REVIEW_TOP_K) -> DataFrame:
-    """The k most frequent kept review words with their estimated counts.
+    """About the k most frequent kept review words with their estimated counts."""
+    return sketched_top_words(_review_tokens(spark, base_dir), k)
+
+
+def heavy_hitters(spark: SparkSession, base_dir: str, k: int = REVIEW_TOP_K) -> DataFrame:
+    """The sketch's top k beside the true one: ``(word, cnt_est, cnt, rnk)``.
 
-    Counting is one pass with partial aggregation: each task folds its tokens
-    into one row per distinct word before the shuffle, so the shuffled volume
-    is bounded by tasks times vocabulary, not by the token count.  The counts
-    are therefore exact, which is within any error bound.
+    ``cnt_est`` is null for words that the sketch misses, ``rnk`` for words that
+    are not truly among the top k.
     """
-    top = review_text_top_words(spark, base_dir, k)
-    return top.select("word", F.col("cnt").alias("cnt_est"))
+    shared_dir(spark)
+    tokens = _review_tokens(spark, base_dir)
+    counts = word_counts(tokens).join(sketched_top_words(tokens, k), "word", "left").checkpoint(eager=True)
+    top = top_k(counts, k, by_count_then_word()).select("word", "cnt_est", "cnt", "rnk")
+    others = counts.where(F.col("cnt_est").isNotNull()).join(top.select("word"), "word", "left_anti")
+    return top.unionByName(others.select("word", "cnt_est", "cnt", F.lit(None).cast("int").alias("rnk")))
 
 
 def summary_top_words(spark: SparkSession, base_dir: str, k: int = SUMMARY_TOP_K) -> DataFrame:
@@ -367,7 +391,6 @@ SELECT word, cnt, CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) A
 FROM counts QUALIFY rnk <= {REVIEW_TOP_K}
 """
 
-APPROX_TOP_WORDS_SQL = f"SELECT word, cnt AS cnt_est FROM ({REVIEW_TEXT_TOP_WORDS_SQL})"
 
 SUMMARY_TOP_WORDS_SQL = f"""
 SELECT bucket, word, cnt,

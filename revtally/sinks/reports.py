@@ -84,13 +84,13 @@ def write_grouped(
     )
 
 
-def _lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+def _lines_in_file_order(lines: DataFrame) -> DataFrame:
     """Lines of a report folder with a sort key that follows file order.
 
     The key is (file path, block start, row id): part files sort by name,
     splits of one file by offset, and rows of one split by their position.
     """
-    return spark.read.text(path).select(
+    return lines.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -100,11 +100,25 @@ def _lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ranked(spark: SparkSession, path: str) -> DataFrame:
     """A written report as ``(pos, line)``, pos numbering lines in file order."""
-    lines = _lines_in_file_order(spark, path)
+    lines = _lines_in_file_order(spark.read.text(path))
     ranked = global_rank(lines, [F.col("_file"), F.col("_block"), F.col("_row")], "pos")
     return ranked.select("pos", "line")
 
 
+def read_records(spark: SparkSession, path: str, last_line: str) -> DataFrame:
+    """Like :func:`read_ranked` for records whose fields may hold line breaks.
+
+    A record ends with the line that matches ``last_line``.  No record spans
+    files, so lines are joined within their file.
+    """
+    lines = _lines_in_file_order(spark.read.option("lineSep", "\n").text(path))
+    earlier = Window.partitionBy("_file").orderBy("_block", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = lines.withColumn("_n", F.coalesce(F.count_if(F.col("line").rlike(last_line)).over(earlier), F.lit(0)))
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_row", "line")))
+    records = numbered.groupBy("_file", "_n").agg(F.array_join(parts["line"], "\n").alias("line"))
+    return global_rank(records, [F.col("_file"), F.col("_n")], "pos").select("pos", "line")
+
+
 def read_grouped(spark: SparkSession, path: str, group: str) -> DataFrame:
     """A per-group report as ``(group, pos, line)``; pos restarts in each group.
 

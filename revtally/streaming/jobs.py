@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revtally.functions.dates import review_day
+from revtally.functions.dates import day_start_micros, review_day
 from revtally.operators.ranking import by_count_then_word, top_k
 from revtally.operators.ratings import (
     REPORT_CATEGORIES,
@@ -43,7 +43,7 @@ from revtally.plans.sql_fragments import REVIEW_DAY
 from revtally.sources.tables import REVIEWS_SCHEMA
 
 RATING_TOP_K = 500
-LATE_WATERMARK = "30 days"
+LATE_AFTER_DAYS = 30
 
 
 def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -167,28 +167,18 @@ def stream_daily_review_counts(spark: SparkSession, source_dir: str, work_dir: s
     return current_table(spark, f"{work_dir}/log", ["review_day"])
 
 
-def windowed_daily_counts_stream(reviews: DataFrame, delay: str = LATE_WATERMARK) -> DataFrame:
-    """Daily counts by review day with a watermark: rows too far behind are dropped.
+def timely_daily_counts_stream(reviews: DataFrame, max_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Daily counts by review day without rows captured over ``max_days`` days after their day.
 
-    The event time is the start of the review day.  Spark's watermark trails
-    the latest review day seen by ``delay``; a row whose day is older than the
-    watermark when it arrives is dropped, and days behind the watermark are
-    evicted from the state.  As the stream arrives in capture order, this
-    drops captures made more than about ``delay`` after their review day.
+    Each row is judged by its own delay, so the result does not depend on how
+    the stream is cut into batches.  The state holds one row per calendar day.
     """
-    days = reviews.withColumn("event_time", review_day().cast("timestamp")).where(
-        F.col("event_time").isNotNull()
-    )
-    return (
-        days.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("avg_rating"))
-        .select(F.to_date(F.col("window.start")).alias("review_day"), "n_reviews", "avg_rating")
-    )
+    late = F.unix_micros("crawled_at") - day_start_micros(review_day()) > max_days * 86_400_000_000
+    return daily_counts_stream(reviews.where(~late))
 
 
 def stream_windowed_late_drop(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    run(windowed_daily_counts_stream(review_stream(spark, source_dir)), _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
+    run(timely_daily_counts_stream(review_stream(spark, source_dir)), _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
     return current_table(spark, f"{work_dir}/log", ["review_day"])
 
 
@@ -274,4 +264,11 @@ SELECT review_day, count(*) AS n_reviews, avg(overall) AS avg_rating
 FROM (SELECT {REVIEW_DAY} AS review_day, overall FROM reviews) WHERE review_day IS NOT NULL GROUP BY review_day
 """
 
+TIMELY_DAILY_COUNTS_SQL = f"""
+SELECT review_day, count(*) AS n_reviews, avg(overall) AS avg_rating
+FROM (SELECT {REVIEW_DAY} AS review_day, crawled_at, overall FROM reviews)
+WHERE epoch_us(crawled_at) - epoch_us(CAST(review_day AS TIMESTAMP)) <= {LATE_AFTER_DAYS} * 86400000000
+GROUP BY review_day
+"""
+
 DEDUPE_CAPTURES_SQL = "SELECT DISTINCT review_id, crawled_at, asin, overall FROM reviews"

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
-TABLES = ["reviews", "product_meta", "corpus_lines", "stop_words"]
+TABLES = ["reviews", "product_meta", "corpus_lines", "stop_words", "review_posts"]
 
 
 @pytest.fixture(scope="session")

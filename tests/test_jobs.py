@@ -56,9 +56,9 @@ def test_upsert_is_idempotent_and_resumes(spark, scratch):
         got = {r.review_id: (r.reviewText, len(r.captures)) for r in table.collect()}
         assert got == {1: ("UPDATE", 2), 2: ("only", 1)}
     path = f"{scratch}/upsert"
-    first = deliveries.run_upsert(spark, [early], path)
+    first = deliveries.run_upsert(spark, early, path)
     assert first.count() == 2
-    resumed = deliveries.run_upsert(spark, [early, late_first], path)
+    resumed = deliveries.run_upsert(spark, df, path)
     assert {r.review_id: r.reviewText for r in resumed.collect()} == {1: "UPDATE", 2: "only"}
 
 

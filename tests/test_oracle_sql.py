@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revtally.plans import best_rated, corpus, deliveries, graph, review_words, scans
+from revtally.plans import best_rated, corpus, deliveries, graph, posts, review_words, scans
 from tests.helpers import bag
 
 CASES = [
@@ -22,7 +22,6 @@ CASES = [
     (review_words.top_words_by_rating, review_words.TOP_WORDS_BY_RATING_SQL),
     (review_words.bucket_tsv_sink, review_words.BUCKET_TSV_SINK_SQL),
     (review_words.review_text_top_words, review_words.REVIEW_TEXT_TOP_WORDS_SQL),
-    (review_words.approx_top_words, review_words.APPROX_TOP_WORDS_SQL),
     (review_words.summary_top_words, review_words.SUMMARY_TOP_WORDS_SQL),
     (review_words.top_words_per_category, review_words.TOP_WORDS_PER_CATEGORY_SQL),
     (review_words.top_words_per_item, review_words.TOP_WORDS_PER_ITEM_SQL),
@@ -55,6 +54,8 @@ CASES = [
     (best_rated.reviews_without_metadata, best_rated.REVIEWS_WITHOUT_METADATA_SQL),
     (best_rated.metadata_without_reviews, best_rated.METADATA_WITHOUT_REVIEWS_SQL),
     (best_rated.item_running_average, best_rated.ITEM_RUNNING_AVERAGE_SQL),
+    (best_rated.item_rating_trend_breaks, best_rated.ITEM_RATING_TREND_BREAKS_SQL),
+    (posts.reviewer_bursts, posts.REVIEWER_BURSTS_SQL),
     (best_rated.min_support_sweep, best_rated.MIN_SUPPORT_SWEEP_SQL),
     (best_rated.top_reviewers, best_rated.TOP_REVIEWERS_SQL),
     (best_rated.approx_distinct_reviewers_per_item, best_rated.APPROX_DISTINCT_REVIEWERS_PER_ITEM_SQL),
