@@ -3,8 +3,9 @@
 Each rule looks at one property of a text and votes for it (1), against it (0)
 or abstains (null).  Expectation-maximisation over the counts of all vote
 patterns estimates how often good and bad documents get each vote.  The
-posterior probability of being good then decides, in place of a filter that
-every rule must pass.
+posterior probability of being good then decides.  One vote against is enough to
+make it less than one half, however rare the fault is among the documents; the
+estimated rates say how much less.
 
 A null text has no words.  The verdict on an empty table is an empty table.
 """
@@ -93,7 +94,7 @@ def fit(rows: DataFrame) -> votes.VoteModel:
 
     Rules are lenient: one rejects about 0.1% of good documents.
     """
-    return votes.fit(rows, len(_rules()), votes.Expectation(0.9, (0.3, 0.1), (0.001, 10)))
+    return votes.fit(rows, len(_rules()), votes.Expectation(0.9, (0.3, 0.1), (0.001, 10), separate_faults=True))
 
 
 def _base_failed() -> Column:

@@ -26,11 +26,18 @@ class Expectation:
     true item, each with the weight of its evidence as a multiple of all items.
     Without them, two classes say neither which is which nor that one kind of
     fault is no class of its own.
+
+    With ``separate_faults``, each labeler looks for a fault of its own, and one
+    fault makes an item false.  The share of true items then stays as expected,
+    and votes for an item count only if none is against it: that other faults are
+    missing does not excuse the one found.  A rare fault thus decides like a
+    common one.
     """
 
     true: float
     against_false: tuple[float, float]
     against_true: tuple[float, float]
+    separate_faults: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,7 @@ class VoteModel:
 
     true: float
     against: tuple[tuple[float, ...], tuple[float, ...]]
+    separate_faults: bool = False
 
 
 def fit(votes: DataFrame, labelers: int, expected: Expectation, rounds: int = 50) -> VoteModel:
@@ -46,7 +54,8 @@ def fit(votes: DataFrame, labelers: int, expected: Expectation, rounds: int = 50
     counts = [(r.votes, r["n"]) for r in votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()]
     total = sum(n for _, n in counts)
     priors = [(p, weight * total + 1) for p, weight in (expected.against_false, expected.against_true)]
-    model = VoteModel(expected.true, tuple((p,) * labelers for p, _ in priors))
+    separate = expected.separate_faults
+    model = VoteModel(expected.true, tuple((p,) * labelers for p, _ in priors), separate)
     for _ in range(rounds):
         sure = [(v, n, probability(model, v)) for v, n in counts]
         against = []
@@ -57,7 +66,8 @@ def fit(votes: DataFrame, labelers: int, expected: Expectation, rounds: int = 50
                 / (weight + sum(n for v, n in held if v[r] is not None))
                 for r in range(labelers)
             ))
-        model = VoteModel((sum(n * p for _, n, p in sure) + expected.true) / (total + 1), tuple(against))
+        share = expected.true if separate else (sum(n * p for _, n, p in sure) + expected.true) / (total + 1)
+        model = VoteModel(share, tuple(against), separate)
     return model
 
 
@@ -71,7 +81,8 @@ def _weights(model: VoteModel) -> tuple[float, list[tuple[float, float]]]:
 
 def probability(model: VoteModel, votes: Sequence[int | None]) -> float:
     odds, weights = _weights(model)
-    odds += sum(w[v] for w, v in zip(weights, votes) if v is not None)
+    counted = (0,) if model.separate_faults and 0 in votes else (0, 1)
+    odds += sum(w[v] for w, v in zip(weights, votes) if v in counted)
     return 1 / (1 + math.exp(-odds))
 
 
@@ -79,7 +90,8 @@ def posterior(model: VoteModel, votes: str = "votes") -> Column:
     """The probability that an item with these votes is true, as a column."""
     odds, weights = _weights(model)
     total = F.lit(odds)
+    counts = ~F.coalesce(F.array_contains(votes, 0), F.lit(False)) if model.separate_faults else F.lit(True)
     for r, (against, for_it) in enumerate(weights):
         vote = F.get(votes, F.lit(r))
-        total = total + F.when(vote == 0, against).when(vote == 1, for_it).otherwise(0.0)
+        total = total + F.when(vote == 0, against).when((vote == 1) & counts, for_it).otherwise(0.0)
     return 1 / (1 + F.exp(-total))

@@ -55,6 +55,25 @@ def test_good_documents_stay_and_junk_goes(spark):
     assert quality.keep_good(docs.where(F.lit(False))).count() == 0
 
 
+def test_one_clear_fault_decides_however_rare_it_is(spark):
+    rng = random.Random(4)
+    clean = [" ".join(_word(rng) for _ in range(60)) + "." for _ in range(500)]
+    for faulty in (5, 50):  # 1% and 10% of the rows, made up for the test
+        texts = [t.replace(" ", "$$$ ") for t in clean[:faulty]] + clean[faulty:]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == list(range(faulty, len(texts)))
+
+
+def test_other_faults_do_not_hide_a_rare_one(spark):
+    rare = [1, 1, 0, 1, 1, 1, 1]
+    for common in ([0, 1, 1, 1, 1, 1, 1], [0, 0, 1, 0, 0, 0, 0]):
+        for clean in (0, 100, 9_000):
+            rows = [rare] + [common] * 999 + [[1] * 7] * clean + [[None] * 7]
+            model = quality.fit(spark.createDataFrame([(v,) for v in rows], "votes array<int>"))
+            assert max(votes.probability(model, v) for v in (rare, common)) < 0.5
+            assert min(votes.probability(model, v) for v in ([1] * 7, [None] * 7)) > 0.5
+
+
 def test_posterior_column_matches_the_model(spark):
     rows = [[0, 1, None, 1, 1, 1, 1]] * 3 + [[1] * 7] * 50 + [[None] * 7]
     df = spark.createDataFrame([(v,) for v in rows], "votes array<int>")
