@@ -2,8 +2,8 @@
 
 Strict patterns with checks give the base spans.  Looser patterns propose
 further candidates: addresses with a spelled-out "at" and "dot", phone numbers
-without a country prefix, and numbers that a strict pattern joins with their
-neighbours.  Labelers vote on all of them
+without a country prefix (in other layouts than 3-3-4 digits only after a word
+such as "phone"), and numbers that a strict pattern joins with their neighbours.  Labelers vote on all of them
 by pattern, by lists of known beginnings and endings, by the words before, and
 by what touches the span.  Expectation-maximisation estimates how reliable the
 labelers are; their joint verdict then trains a naive Bayes classifier over the
@@ -34,13 +34,39 @@ BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _AT, _DOT = r"\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?", r"(?:\.|\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?)"
+# Numbers of any national layout need a word such as "phone" before them, and must not be dates, years or hours.
+_PHONE_CUE = (
+    r"(?<=(?<![\p{L}])(?i:tel|t\u00e9l|phone|call|mobile|m\u00f3vil|fax|handy|whatsapp)[^0-9\n]{0,24})"
+    r"(?<!(?i:isbn|issn|order|invoice|version|serial|page|article|doi|id)[^0-9A-Za-z]{0,3})"
+)
+_YEAR = "(?:19|20)[0-9]{2}"
+_TIMES = (
+    rf"(?:{_YEAR}[./-][0-9]{{1,2}}[./-][0-9]{{1,2}}|[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-]{_YEAR}|{_YEAR}\x20?[\x20/-]\x20?{_YEAR}"
+    r"|[0-9]{1,2}\.[0-9]{2}\x20?-\x20?[0-9]{1,2}\.[0-9]{2})(?![0-9])"
+)
+_NATIONAL = (
+    rf"(?=[(0-9])(?<![0-9.+-]){_PHONE_CUE}(?!{_TIMES})"
+    r"\(?[0-9]{1,14}+\)?(?:(?:\x20?[/-]\x20?|[\x20.]|(?<=\)))[0-9]{2,8}+){0,6}(?![0-9-])"
+)
 LOOSE = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
     "card": r"(?<![0-9.+-])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{3,4}(?![0-9-])",
-    "phone": r"(?<![0-9.+-])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    "phone": r"(?<![0-9.+-])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
+    rf"|{_NATIONAL}",
 }
-# Known endings of host names, and first digits of card issuers.
-_ENDINGS = r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|it|nl|ch|at|us|ca)$"
+# Endings of host names: all countries and the usual others.
+_ENDINGS = "|".join(
+    "com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel cat asia app dev xyz online site shop store "
+    "tech blog cloud "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg "
+    "ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi "
+    "gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw "
+    "ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng "
+    "ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn "
+    "so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws "
+    "ye yt za zm zw".split()
+)
+# First digits of card issuers.
 _ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|35|6011|65)"
 _CUES = r"(?i)(?:mail|contact|write to|tel|phone|call|mobile|fax|card|visa|address)\W*(?:\w+\W+){0,2}$"
 _OTHER_NUMBERS = r"(?i)(?:isbn|issn|order|invoice|version|serial|page|article|doi|id|no|nr)\W*$"
@@ -99,13 +125,20 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, 0)
 
 
+def _known_host(value: Column) -> Column:
+    """Whether an address has a known ending; null for others, unless "at" and the dot may be plain prose."""
+    prose = value.rlike(r"(?i)\x20at\x20") & ~value.rlike(r"(?i)[(\[\x20]dot[)\]\x20]")
+    known = value.rlike(rf"(?<![A-Za-z0-9-])(?i:{_ENDINGS})$") & ~(prose & value.rlike(r"\.[A-Z][a-z]+$"))
+    return F.when(known, True).when(prose, False)
+
+
 def _judged(text: Column, kind: str, span: Column, strict: bool) -> Column:
     """A candidate with its votes and the features of its form."""
     value, digits = span["value"], _digits(span["value"])
     before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
     after = F.substring(text, span["stop"] + 1, F.lit(1))
     known = {
-        "email": value.rlike(_ENDINGS), "card": digits.rlike(_ISSUERS) & _luhn(digits),
+        "email": _known_host(value), "card": digits.rlike(_ISSUERS) & _luhn(digits),
         "ip": ~value.rlike(r"^(?:0|127|255)\."), "phone": ~digits.rlike(r"^(?:0000|1234)"),
     }[kind]
     ballots = F.array(
@@ -116,7 +149,7 @@ def _judged(text: Column, kind: str, span: Column, strict: bool) -> Column:
     features = F.array(
         F.lit(f"{kind} {'strict' if strict else 'loose'}"), F.concat(F.lit(f"{kind} digits "), F.least(F.length(digits), F.lit(20))),
         F.concat(F.lit(f"{kind} marks "), F.array_join(F.array_sort(F.array_distinct(F.split(F.regexp_replace(form, "[a9]", ""), ""))), "")),
-        F.concat(F.lit(f"{kind} known "), known.cast("string")),
+        F.concat(F.lit(f"{kind} known "), F.coalesce(known.cast("string"), F.lit("unsure"))),
     )
     return F.struct(
         F.lit(kind).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"),
@@ -131,13 +164,16 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.select("*", *[_base(body, k).alias(k) for k in KINDS])
     rows = rows.withColumn("taken", F.concat(*KINDS))
     apart = lambda s: ~F.exists("taken", lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
-    possible = {"email": body.rlike(r"(?:\(at\)|\[at\]| at )"), "card": body.rlike("[0-9]{4}"), "phone": body.rlike("[0-9]{4}")}
+    possible = {"email": body.rlike(r"(?:\(at\)|\[at\]| at )"), "card": body.rlike("[0-9]{4}"), "phone": body.rlike(r"[0-9]{4}|[0-9]{2}[\x20./-][0-9]{2}")}
     judge = lambda kind, strict: lambda s: _judged(body, kind, s, strict)
     parts = []
     for kind in KINDS:
         parts.append(F.transform(kind, judge(kind, True)))
         if kind in LOOSE:
-            more = F.transform(F.filter(_found(body, LOOSE[kind]), apart), judge(kind, False))
+            found = F.filter(_found(body, LOOSE[kind]), apart)
+            if kind == "phone":
+                found = F.filter(found, lambda s: F.length(_digits(s["value"])).between(7, 15))
+            more = F.transform(found, judge(kind, False))
             parts.append(F.when(possible[kind], more))
     blank = F.array_compact(F.array(*parts))
     return rows.select(frames.ROW, F.flatten(blank).alias("candidates"))

@@ -63,3 +63,20 @@ def test_masking_adds_likely_spans_and_keeps_clean_texts(spark):
     assert got[0] == "Mail me: <EMAIL> or call <PHONE>."
     assert [got[i] for i in range(60, 65)] == ["Please call <PHONE> now.", "Clean 12 text", None, "", "Contact: <EMAIL>"]
     assert personal.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_addresses_and_phones_of_other_countries(spark):
+    usual = [f"Mail me: user{i}@host{i}.com or call +1 (602) 555-{1000 + i}." for i in range(60)]
+    masked = {
+        "jo (at) firma (dot) pl": "<EMAIL>", "jo [at] firma [dot] co [dot] jp": "<EMAIL>", "jo (at) firma (dot) berlin": "<EMAIL>",
+        "Tel. 030 123456 78": "Tel. <PHONE>", "Téléphone : 01 23 45 67 89.": "Téléphone : <PHONE>.", "mobile: (11) 91234-5678": "mobile: <PHONE>",
+        "phone 020 7946 0958": "phone <PHONE>", "fax 0171/1234567": "fax <PHONE>",
+    }
+    plain = [
+        "We met at noon.Then we left", "look at this.It was", "Call on 2024-05-12 or 12.05.2024", "Call 10.30 - 14.00", "hotel 12345 678",
+        "phone order 12345678", "They sold 01 23 45 67 89 units",
+    ]
+    wanted = masked | {t: t for t in plain}
+    docs = spark.createDataFrame(list(enumerate([*wanted, *usual])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal.mask_personal_data(docs).collect()}
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
