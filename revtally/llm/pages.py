@@ -11,13 +11,15 @@ part (``article`` or ``main``).  At most ``TRAINING_PAGES`` pages of at most
 two tags, so that the field also learns what main text looks like without them.
 Every page is decoded whole, of whatever length.
 
-A null or empty page has no text.  If no page labels itself, every visible block counts.
+A null or empty page has no text.  If no page labels itself, the field is trained
+on :func:`usual_pages`, common layouts of div and table tags with filler text.
 """
 
 from __future__ import annotations
 
 import html
 import math
+import random
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -202,6 +204,38 @@ def labelled(pages: Iterable[str]) -> Iterator[tuple[list[list[str]], list[int]]
         yield features(found, _MAIN if i % 2 else frozenset()), labels(found)
 
 
+def usual_pages(count: int = 120) -> Iterator[str]:
+    """Pages of common layouts whose main part is marked; their words are filler, as only the shape of a text counts."""
+    rng = random.Random(1)
+
+    def words(low: int, high: int) -> str:
+        return " ".join("word" + "s" * rng.randint(0, 5) for _ in range(rng.randint(low, high))).capitalize()
+
+    def prose(low: int, high: int) -> str:
+        return " ".join(words(6, 20).replace(" ", rng.choice([" ", ", "]), 1) + "." for _ in range(rng.randint(low, high)))
+
+    for i in range(count):
+        cell, row = (("td", "tr"), ("div", "div"))[i % 2]
+        named = i % 4 > 1
+        part = lambda names, inner: f"<{cell}{f' class={rng.choice(names.split())}' if named else ''}>{inner}</{cell}>"
+        item = rng.choice(["li", "p", "div"])
+        menu = lambda: "".join(f"<{item}><a href=x>{words(1, 4)}</a></{item}>" for _ in range(rng.randint(3, 9)))
+        head = rng.choice(["h1", "h2", "p"])
+        body = "".join(f"<p>{prose(1, 6)}</p>" for _ in range(rng.randint(2, 9)))
+        main = f"<article>{part('content text post entry body story', f'<{head}>{words(3, 9)}</{head}>{body}')}</article>"
+        notice = part("ad promo sponsored", words(2, 9) + rng.choice(["", "!"]))
+        replies = part("comments", f"<p>{prose(1, 2)}</p>" * rng.randint(1, 3)) if named else ""
+        last = part("footer copyright bottom", rng.choice(["&copy; ", "Copyright "]) + words(2, 8) + rng.choice(["", "."]))
+        rows = [part("menu nav top", menu()), main, rng.choice(["", part("sidebar links", menu())]), notice, replies, last]
+        inner = "".join(f"<{row}>{x}</{row}>" for x in rows if x)
+        yield f"<html><title>{words(3, 9)}</title><body>{f'<table>{inner}</table>' if cell == 'td' else inner}</body></html>"
+
+
+def _usual_field() -> PageField:
+    found = [list(blocks(page)) for page in usual_pages()]
+    return train((features(page, _MAIN), labels(page)) for page in found)
+
+
 def fit(pages: DataFrame) -> PageField:
     """The field of ``pages (html)``, trained on a bounded sample."""
     usable = pages.where((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike(r"(?i)<(article|main)\b"))
@@ -209,6 +243,8 @@ def fit(pages: DataFrame) -> PageField:
     ranked = usable.select("html", F.xxhash64("html").alias("hash"))
     last = ranked.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).agg(F.max("hash")).first()[0]
     sample = ranked.where(F.col("hash") <= F.lit(last).cast("bigint")).distinct().collect()
+    if not sample:
+        return _usual_field()
     return train(labelled(r.html for r in sorted(sample, key=lambda r: (r.hash, r.html))))
 
 

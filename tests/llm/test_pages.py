@@ -61,3 +61,18 @@ def test_job_keeps_every_page(spark, scratch):
     got = pages.page_texts(spark, scratch).collect()
     assert len(got) == len(rows) and all(r.n_chars == len(r.text) for r in got)
     assert all(r.text == (made[r.page_id][1] if r.page_id in range(40) else "") for r in got)
+
+
+def _old_page(rng, table):
+    body = [_sentence(rng, rng.randint(15, 60)) for _ in range(rng.randint(2, 6))]
+    menu = "".join(f"<a href='/{i}'>{_sentence(rng, 1)[:-1]}</a><br>" for i in range(6))
+    parts = [menu, "".join(f"<p>{b}</p>" for b in body), f"&copy; {_sentence(rng, 4)}"]
+    rows = "".join(f"<tr><td>{x}</td></tr>" if table else f"<div>{x}</div>" for x in parts)
+    return f"<html><head><title>{_sentence(rng, 4)}</title></head><body>{f'<table>{rows}</table>' if table else rows}</body></html>", " ".join(body)
+
+
+def test_pages_that_name_no_main_part_lose_menus_and_footers(spark):
+    rng = random.Random(13)
+    made = [_old_page(rng, i % 2) for i in range(60)]
+    model = pages.fit(spark.createDataFrame([(p,) for p, _ in made], "html string"))
+    assert sum(pages.main_text(p, model) == want for p, want in made) >= 0.9 * len(made)
