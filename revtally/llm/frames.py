@@ -5,6 +5,7 @@
   input column that has the name of a result column is replaced by it.
 * :func:`staged` writes a table to the shared work folder and reads it back,
   which cuts lineage and survives the loss of executors.
+* :func:`with_group` joins rows to their group, however large one group is.
 * :func:`running_total` sums over all earlier rows of a group in two levels,
   so that a group of any size is spread over many tasks.
 """
@@ -48,6 +49,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row per ``key`` with its number of rows.
+
+    Groups above a thousandth of all rows are fewer than a thousand.  They are
+    broadcast, so that no task gets all rows of one.  Equal nulls meet.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    named = groups.withColumnRenamed(key, "_key")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    large, small = named.where(F.col(size) * 1000 > total), named.where(F.col(size) * 1000 <= total)
+    hot = rows.join(F.broadcast(large), same)
+    rest = rows.join(F.broadcast(large.select("_key")), same, "left_anti").join(small, same)
+    return hot.union(rest).drop("_key")
+
+
 def running_total(
     df: DataFrame, value: str, by: Sequence[str], chunk: str, order: Sequence[str | Column], out: str
 ) -> DataFrame:
