@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on a cluster.  AQE coalesces the many small
 # shuffle partitions of aggregated word counts, splits skewed join partitions
@@ -45,3 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below :func:`shared_dir`."""
     return f"{shared_dir(spark)}/revtally/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared work folder and read back.
+
+    This cuts lineage, survives lost executors, and gives later joins measured
+    sizes to plan with.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revtally.plans import best_rated, corpus, deliveries, graph, posts, review_words, scans
+from revtally.plans import best_rated, corpus, deliveries, graph, posts, quotes, review_words, reviewers, scans
 from tests.helpers import bag
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     (deliveries.late_review_report, deliveries.LATE_REVIEW_REPORT_SQL),
     (deliveries.metadata_conflicts, deliveries.METADATA_CONFLICTS_SQL),
     (graph.reviewer_item_components, graph.REVIEWER_ITEM_COMPONENTS_SQL),
+    (quotes.quote_words_by_decade, quotes.QUOTE_WORDS_BY_DECADE_SQL),
+    (reviewers.reviewer_retention_by_cohort, reviewers.REVIEWER_RETENTION_SQL),
     (scans.stopword_set, scans.STOPWORD_TABLE_SQL),
 ]
 
