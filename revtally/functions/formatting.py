@@ -17,13 +17,15 @@ NULL_TEXT = "None"
 def py_float_text(c: str | Column) -> Column:
     """A double as Python 2 ``str`` prints it (12 significant digits).
 
-    ``%.12g`` rounds to 12 significant digits; casting that back to double and
-    then to string drops the trailing zeros and keeps ``.0`` on whole numbers
-    (5 gives ``5.0``, 563/114 gives ``4.93859649123``).  Null gives null
+    ``%.12g`` rounds to 12 significant digits; zeros at the end of the fraction
+    are dropped, and whole numbers keep ``.0`` (5 gives ``5.0``, 563/114 gives
+    ``4.93859649123``, 0.0005 gives ``0.0005``).  Null gives null
     (``format_string`` itself would print the text ``null``).
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.isNotNull(), F.format_string("%.12g", col).cast("double").cast("string"))
+    text = F.regexp_replace(F.format_string("%.12g", col), r"(\.\d*?)0+(e|$)", "$1$2")
+    text = F.regexp_replace(F.regexp_replace(text, r"\.(e|$)", "$1"), r"^(-?\d+)$", "$1.0")
+    return F.when(col.isNotNull(), text)
 
 
 def report_field(c: str | Column, kind: str = "string") -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from revtally.session import stored
 
 PENALTY = 5.0
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
 
 def _spread(pairs: DataFrame, per_reviewer: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from revtally.plans import inputs
 from revtally.plans.inputs import spread_narrow
 from revtally.plans.sql_fragments import STOP, tokens_of
 from revtally.session import run_dir
+from revtally.sinks.published import latest_version, publish
 from revtally.sinks.reports import audit_output, read_ranked, word_count_line, write_ranked
 
 TOP_K = 2000
@@ -115,6 +116,18 @@ def ranked_tsv_sink(
     return read_ranked(spark, path)
 
 
+def publish_corpus_report(spark: SparkSession, base_dir: str, corpus: str, path: str, k: int = TOP_K) -> str:
+    """Replaces the report published at ``path`` by the top words of one corpus; returns its version folder."""
+    lines = inputs.corpus(spark, base_dir, "corpus", "value").where(F.col("corpus") == corpus)
+    top = top_corpus_words(lines, inputs.stop_words(spark, base_dir), k)
+    return publish(spark, path, lambda folder: write_word_report(top, folder))
+
+
+def published_report(spark: SparkSession, path: str) -> DataFrame:
+    """``(pos, line)`` of the report that readers find at ``path``."""
+    return read_ranked(spark, latest_version(spark, path))
+
+
 def output_audit(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
     """Files and lines of the folder the corpus top-words report was written to."""
     path = run_dir(spark, "output_audit")

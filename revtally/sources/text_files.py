@@ -7,8 +7,8 @@ can spread the lines round-robin before CPU-heavy work.
 
 Some corpora hold plain text under names that end in a codec suffix (a
 ``.list.gz`` name for an uncompressed list, say).  Hadoop always picks the
-codec from the name, so such folders are read with ``raw=True``: whole files
-as bytes, cut into lines in the JVM with the same terminator rules.
+codec from the name, so such folders are read with ``raw=True``, which goes
+through :mod:`revtally.sources.byte_ranges`.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.functions.text import LINE_BREAK
+from revtally.sources.byte_ranges import RANGE_BYTES, ByteRangeText
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -28,13 +28,13 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toUri().toString().rstrip("/")
 
 
-def _relative(file_path, folder_uri: str, escaped: bool):
-    """Path of a file relative to the scanned folder; URI escapes are decoded if it has any."""
+def _relative(file_path, folder_uri: str):
+    """Path of a file relative to the scanned folder, both given as escaped URIs."""
     folder_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", folder_uri)
     pattern = "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(folder_path.lstrip("/")) + "/(.*)$"
     name = F.regexp_extract(file_path, pattern, 1)
     # A plus sign stands for itself in a path, but for a space where url_decode expects a form.
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))) if escaped else name
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(
@@ -48,39 +48,19 @@ def read_lines(
 
     ``file_name`` is the file's path relative to ``path``.  Lines end at CRLF,
     CR or LF; a final terminator opens no extra line, and an empty file gives
-    no line.  ``raw=True`` reads files as bytes, ignoring codec suffixes.
+    no line.  ``raw=True`` reads every file as plain text, ignoring codec suffixes.
     ``spread`` repartitions the lines round-robin into that many partitions,
     for unsplittable inputs such as gzip; ``0`` picks the session's default
     parallelism.
     """
-    folder = _qualified(spark, path)
     if raw:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(path)
-            .select(
-                _relative(F.col("path"), folder, escaped=False).alias("file_name"),
-                F.col("content").cast("string").alias("content"),
-            )
-        )
-        body = F.regexp_replace(F.col("content"), f"(?:{LINE_BREAK})\\z", "")
-        lines = files.select(
-            "file_name",
-            F.explode(
-                F.when(F.col("content") == "", F.array().cast("array<string>")).otherwise(
-                    F.split(body, LINE_BREAK)
-                )
-            ).alias("text"),
-        )
+        lines = read_byte_ranges(spark, path).select("file_name", "text")
     else:
+        folder = _qualified(spark, path)
         lines = (
             spark.read.option("recursiveFileLookup", "true")
             .text(path)
-            .select(
-                _relative(F.col("_metadata.file_path"), folder, escaped=True).alias("file_name"),
-                F.col("value").alias("text"),
-            )
+            .select(_relative(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("text"))
         )
     if spread is not None:
         n = spread or spark.sparkContext.defaultParallelism
@@ -88,6 +68,15 @@ def read_lines(
     return lines
 
 
+def read_byte_ranges(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Lines of all files below ``path`` as plain text: ``(file_name, start_byte, text)``.
+
+    Files are cut into ranges of ``range_bytes``, which changes no row.
+    """
+    spark.dataSource.register(ByteRangeText)
+    return spark.read.format(ByteRangeText.name()).option("rangeBytes", range_bytes).load(path)
+
+
 def read_gzip_lines(spark: SparkSession, path: str, spread: int | None = 0) -> DataFrame:
     """Lines of gzip-compressed text files, spread over the cluster.
 

@@ -62,46 +62,31 @@ def _epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start(
-    df: DataFrame,
-    publish: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    mode: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start ``df`` with ``publish`` as its batch sink."""
+def start(df: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> StreamingQuery:
+    """Start ``df`` over everything available, with ``publish`` as its batch sink."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start()
+    return writer.trigger(availableNow=True).start()
 
 
 def run(df: DataFrame, publish, checkpoint: str, mode: str) -> None:
     """Process everything available, then stop."""
-    query = start(df, publish, checkpoint, mode)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    start(df, publish, checkpoint, mode).awaitTermination()
 
 
-def run_then_stop(df: DataFrame, publish, checkpoint: str, mode: str, batches: int, timeout_s: float = 600) -> int:
-    """Run until at least ``batches`` batches completed, then stop the query.
+def run_then_stop(df: DataFrame, publish, checkpoint: str, mode: str, batches: int) -> int:
+    """Stop the query once ``batches`` batches are complete, or after all if there are fewer.
 
     The stop may fall inside a later batch; that batch is redone on restart.
-    Returns the id of the last completed batch.
+    Returns the id of the last completed batch, -1 if there is none.
     """
-    query = start(df, publish, checkpoint, mode, available_now=False)
-    deadline = time.time() + timeout_s
+    query = start(df, publish, checkpoint, mode)
+    done = lambda: int((query.lastProgress or {"batchId": -1})["batchId"])
     try:
-        while time.time() < deadline:
-            progress = query.lastProgress
-            if query.exception() is not None:
-                raise query.exception()
-            if progress is not None and progress["batchId"] >= batches - 1:
-                return int(progress["batchId"])
-            if not query.isActive:
-                break
-            time.sleep(0.2)
-        return -1
+        while query.isActive and done() < batches - 1:
+            time.sleep(0.1)
+        if query.exception() is not None:
+            raise query.exception()
+        return done()
     finally:
         query.stop()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revtally.plans import best_rated, corpus, deliveries, graph, posts, quotes, review_words, reviewers, scans
+from revtally.plans import best_rated, corpus, deliveries, graph, posts, quotes, review_words, reviewers, scans, spelling
 from tests.helpers import bag
 
 CASES = [
@@ -68,6 +68,7 @@ CASES = [
     (graph.reviewer_item_components, graph.REVIEWER_ITEM_COMPONENTS_SQL),
     (quotes.quote_words_by_decade, quotes.QUOTE_WORDS_BY_DECADE_SQL),
     (reviewers.reviewer_retention_by_cohort, reviewers.REVIEWER_RETENTION_SQL),
+    (spelling.misspelling_merge, spelling.MISSPELLING_MERGE_SQL),
     (scans.stopword_set, scans.STOPWORD_TABLE_SQL),
 ]
 

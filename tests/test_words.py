@@ -117,3 +117,14 @@ def test_bigrams_skip_stop_words_inside_a_review(spark):
     df = spark.createDataFrame([(5, "the great and the good album"), (5, "album great")], "bucket int, t string")
     got = sorted(r.bigram for r in bigrams(df, "t", stop_df(spark), keep=["bucket"]).collect())
     assert got == ["album great", "good album", "great good"]
+
+
+def test_report_numbers_keep_twelve_digits(spark):
+    from revtally.functions.formatting import py_float_text
+
+    texts = {
+        5.0: "5.0", 4.97: "4.97", 540 / 110: "4.90909090909", 0.0005: "0.0005", 0.00001: "1e-05", 1.25e-7: "1.25e-07", 0.0: "0.0",
+        -0.5: "-0.5", 100.0: "100.0", 1e11: "100000000000.0", 1e12: "1e+12", 12345678.9: "12345678.9", 10.10: "10.1",
+    }
+    df = spark.createDataFrame([(x,) for x in [*texts, None]], "x double")
+    assert {r.x: r.t for r in df.select("x", py_float_text("x").alias("t")).collect()} == texts | {None: None}
