@@ -1,11 +1,13 @@
 """Document quality by weak supervision.
 
 Each rule looks at one property of a text and votes for it (1), against it (0)
-or abstains (null).  Expectation-maximisation over the counts of all vote
-patterns estimates how often good and bad documents get each vote.  The
-posterior probability of being good then decides.  One vote against is enough to
-make it less than one half, however rare the fault is among the documents; the
-estimated rates say how much less.
+or abstains (null).  Beside it, an alarm votes only where the property is far out
+of range.  Expectation-maximisation over the counts of all vote patterns estimates
+how often good and bad documents get each vote, and how often an alarm is right.
+The posterior probability of being good then decides.  A borderline property can
+thus be outvoted by the others, two or three of them cannot, and how many it takes
+depends on how reliable those rules prove to be.  An alarm is never outvoted,
+however rare its fault is among the documents.
 
 A null text has no words.  The verdict on an empty table is an empty table.
 """
@@ -19,6 +21,9 @@ from revtally.llm import frames, votes
 
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8  # words in a window that counts as repeated
+RULES = 7
+# Nine of ten documents are good.  Rules doubt three of ten bad ones and one of twenty good ones; alarms are all but always right.
+EXPECTED = votes.Expectation(0.9, (0.3, 0.1), (0.05, 0.5), alarms=(0.999, 100))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -30,22 +35,25 @@ def _share(name: str, of: str = "n_words") -> Column:
     return _of(name) / F.greatest(_of(of), F.lit(1))
 
 
-def _vote(good: Column, bad: Column) -> Column:
-    return F.when(bad, 0).when(good, 1)
+def _outside(value: Column, low: float | None, high: float | None) -> Column:
+    below = F.lit(False) if low is None else value < low
+    return below if high is None else below | (value > high)
 
 
-def _rules() -> dict[str, Column]:
-    """Name and vote of each rule, over the measures of a text in ``_m``."""
-    length = _share("word_chars")
-    return {
-        "long_enough": _vote(_of("n_words") >= 50, _of("n_words") < 20),
-        "word_length": _vote(length.between(3.5, 8), (length < 2.5) | (length > 12)),
-        "few_symbols": _vote(_share("n_symbols") < 0.02, _share("n_symbols") > 0.1),
-        "few_repeated_words": _vote(_share("n_repeat_words") < 0.15, _share("n_repeat_words") > 0.3),
-        "few_repeated_lines": _vote(_share("n_dup_lines", "n_lines") < 0.2, _share("n_dup_lines", "n_lines") > 0.5),
-        "few_capitals": _vote(_share("n_capitals", "word_chars") < 0.15, _share("n_capitals", "word_chars") > 0.4),
-        "few_exclamations": _vote(_share("n_exclamations") < 0.05, _share("n_exclamations") > 0.3),
-    }
+def _votes() -> list[Column]:
+    """The votes of all rules, then of their alarms, over the measures of a text in ``_m``."""
+    # Each property with the ranges outside of which a text is not clearly good, is doubtful, and sets off the alarm.
+    rules = [
+        (_of("n_words"), (50, None), (30, None), (20, None)),
+        (_share("word_chars"), (3.5, 8), (3, 10), (2.5, 12)),
+        (_share("n_symbols"), (None, 0.02), (None, 0.05), (None, 0.1)),
+        (_share("n_repeat_words"), (None, 0.15), (None, 0.2), (None, 0.3)),
+        (_share("n_dup_lines", "n_lines"), (None, 0.2), (None, 0.35), (None, 0.5)),
+        (_share("n_capitals", "word_chars"), (None, 0.15), (None, 0.25), (None, 0.4)),
+        (_share("n_exclamations"), (None, 0.05), (None, 0.15), (None, 0.3)),
+    ]
+    votes_ = [F.when(_outside(x, *doubtful), 0).when(~_outside(x, *good), 1) for x, good, doubtful, _ in rules]
+    return votes_ + [F.when(_outside(x, *alarm), 0) for x, _, _, alarm in rules]
 
 
 def with_votes(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -86,15 +94,12 @@ def with_votes(docs: DataFrame, text: str = "text") -> DataFrame:
     }
     measured = F.struct(*[v.cast("bigint").alias(k) for k, v in measures.items()])
     rows = rows.select(frames.ROW, measured.alias("_m"))
-    return rows.withColumn("votes", F.array(*_rules().values()))
+    return rows.withColumn("votes", F.array(*_votes()))
 
 
 def fit(rows: DataFrame) -> votes.VoteModel:
-    """The vote model of all ``rows``.
-
-    Rules are lenient: one rejects about 0.1% of good documents.
-    """
-    return votes.fit(rows, len(_rules()), votes.Expectation(0.9, (0.3, 0.1), (0.001, 10), separate_faults=True))
+    """The vote model of all ``rows``."""
+    return votes.fit(rows, RULES, EXPECTED, alarms=RULES)
 
 
 def _base_failed() -> Column:

@@ -64,18 +64,56 @@ def test_one_clear_fault_decides_however_rare_it_is(spark):
         assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == list(range(faulty, len(texts)))
 
 
+GOOD = [1] * 7 + [None] * 7
+
+
+def doubted(*rules, alarm=False):
+    """The votes on a text that these rules vote against, with or without their alarms."""
+    return [0 if r in rules else 1 for r in range(7)] + [0 if alarm and r in rules else None for r in range(7)]
+
+
+def fitted(spark, rows):
+    return quality.fit(spark.createDataFrame([(v,) for v in rows], "votes array<int>"))
+
+
 def test_other_faults_do_not_hide_a_rare_one(spark):
-    rare = [1, 1, 0, 1, 1, 1, 1]
-    for common in ([0, 1, 1, 1, 1, 1, 1], [0, 0, 1, 0, 0, 0, 0]):
+    rare = doubted(2, alarm=True)
+    for common in (doubted(0, alarm=True), doubted(0, 1, 3, 4, 5, 6, alarm=True)):
         for clean in (0, 100, 9_000):
-            rows = [rare] + [common] * 999 + [[1] * 7] * clean + [[None] * 7]
-            model = quality.fit(spark.createDataFrame([(v,) for v in rows], "votes array<int>"))
+            model = fitted(spark, [rare] + [common] * 999 + [GOOD] * clean + [[None] * 14])
             assert max(votes.probability(model, v) for v in (rare, common)) < 0.5
-            assert min(votes.probability(model, v) for v in ([1] * 7, [None] * 7)) > 0.5
+            assert min(votes.probability(model, v) for v in (GOOD, [None] * 14)) > 0.5
+
+
+def test_one_doubt_is_outvoted_but_not_two(spark):
+    model = fitted(spark, [GOOD] * 900 + [doubted(2)] * 10 + [doubted(2, alarm=True)] * 30 + [doubted(5, alarm=True)] * 30)
+    assert votes.probability(model, doubted(2)) > 0.5 > votes.probability(model, doubted(2, 5))
+
+
+def test_estimated_accuracy_changes_the_verdict(spark):
+    doubtful = doubted(3)
+    unproven = fitted(spark, [GOOD] * 700 + [doubted(5, alarm=True)] * 300)
+    reliable = fitted(spark, [GOOD] * 700 + [doubted(3, alarm=True)] * 300)
+    assert votes.probability(unproven, doubtful) > 0.5 > votes.probability(reliable, doubtful)
+
+
+def test_registered_verdict(spark, scratch):
+    clean, odd, junk = _texts()
+    texts = clean + odd + junk
+    # Made-up text with a few symbols too many: one doubt, which the other rules outvote.
+    texts.append(" ".join(w + "#" * (i % 14 == 0) for i, w in enumerate(clean[0].split())))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in quality.document_quality(spark, scratch).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        found = measures(text)
+        assert tuple(rows[i])[1:6] == found
+        assert rows[i].base_failed == (found[0] < 20 or 100 * found[4] > 30 * found[0])
+        assert rows[i].kept == (i < len(clean) or i == len(texts) - 1)
 
 
 def test_posterior_column_matches_the_model(spark):
-    rows = [[0, 1, None, 1, 1, 1, 1]] * 3 + [[1] * 7] * 50 + [[None] * 7]
+    rows = [doubted(0, alarm=True)] * 3 + [doubted(1, 4)] * 2 + [GOOD] * 50 + [[None] * 14]
     df = spark.createDataFrame([(v,) for v in rows], "votes array<int>")
     model = quality.fit(df)
     for v, p in df.select("votes", votes.posterior(model)).collect():
