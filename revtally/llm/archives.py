@@ -6,12 +6,15 @@ is the declared length of what follows, so that records are found by length and
 never by searching their content.
 
 The converter gives each record what ARC lacks: an identifier, an ISO time, a
-type and a payload digest.  Of records with equal payloads, the earliest stays a
-``response``; the others become ``revisit`` records, which keep their HTTP headers
-and refer to it.  Files may be compressed with gzip.
-
+type and a payload digest.  Of HTTP records with equal payloads, the earliest (of
+equal times, that with the smallest identifier) stays a ``response``; the others
+become ``revisit`` records, which keep their HTTP headers and refer to it.  Content
+of other protocols becomes a ``resource``.  Each archive gets a ``warcinfo`` record,
+which also lists header lines that could not be read.  Such a line loses its own
+record only: reading goes on at the next line that is a header.
+
+Files may be compressed with gzip.  An archive without records gives its ``warcinfo`` alone.
 One task holds one archive file at a time; archives are by custom about 100 MB.
-A record whose header cannot be read ends its file with an error.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -27,8 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RECORD = (
-    "id string, url string, ip string, time string, head binary, payload binary, payload_bytes bigint, payload_digest string"
+    "id string, type string, url string, ip string, time string, content_type string, head binary, payload binary, "
+    "payload_bytes bigint, payload_digest string"
 )
+_HTTP = "application/http; msgtype=response"
+_FIELDS = ["url", "ip-address", "archive-date", "content-type", "archive-length"]
+RECORDS_PER_FILE = 4096
 _END = "\r\n\r\n"
 
 
@@ -36,24 +44,44 @@ def _opened(content: bytes) -> bytes:
     return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
 
 
-def parse_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields by lower-case name, and content, of every record after the description."""
-    line, _, rest = content.partition(b"\n")
-    declared = int(line.split(b" ")[-1])
-    _, names, *_ = rest[:declared].decode("latin-1").split("\n")
-    names = names.lower().split(" ")
-    at = len(line) + 1 + declared
+def _header(line: bytes, names: list[str]) -> dict[str, str] | None:
+    """A record's header fields with its ISO ``time``, or null if the line is no header."""
+    # A URL may hold spaces; the fields after it never do.
+    values = line.rstrip(b"\r").decode("utf-8", "replace").rsplit(" ", len(names) - 1)
+    header = dict(zip(names, values))
+    if len(values) < len(names) or not re.fullmatch("[0-9]+", header["archive-length"]) or not re.fullmatch("[0-9]{14}", header["archive-date"]):
+        return None
+    try:
+        time = datetime.strptime(header["archive-date"], "%Y%m%d%H%M%S")
+    except ValueError:
+        return None
+    return header | {"time": time.isoformat() + "Z"}
+
+
+def parse_arc(content: bytes) -> Iterator[tuple[dict[str, str] | None, bytes]]:
+    """Header fields by lower-case name, and content, of the description and every record.
+
+    A header that cannot be read gives null and its line.
+    """
+    names, at, lost = _FIELDS, 0, False
     while at < len(content):
         if content[at : at + 1] in b"\r\n":
             at += 1
             continue
-        end = content.index(b"\n", at)
-        # A URL may hold spaces; the fields after it never do.
-        values = content[at:end].decode("utf-8", "replace").rsplit(" ", len(names) - 1)
-        header = dict(zip(names, values, strict=True))
-        size = int(header["archive-length"])
-        yield header, content[end + 1 : end + 1 + size]
-        at = end + 1 + size
+        end = content.find(b"\n", at)
+        end = len(content) if end < 0 else end
+        header = _header(content[at:end], _FIELDS if at == 0 else names)
+        if header is None:
+            if not lost:
+                yield None, content[at:end]
+            at, lost = end + 1, True
+            continue
+        body = content[end + 1 : end + 1 + int(header["archive-length"])]
+        if at == 0:  # the description's second line has the version, its third the field names
+            named = body.decode("latin-1").lower().split("\n")[1:2]
+            names = named[0].split() if named and {"archive-date", "archive-length"} <= set(named[0].split()) else names
+        yield header, body
+        at, lost = end + 1 + len(body), False
 
 
 def payload_digest(payload: bytes) -> str:
@@ -75,24 +103,36 @@ def _columns(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])
 
 
+def _record_id(name: str) -> str:
+    digits = hashlib.md5(name.encode()).hexdigest()
+    return "<urn:uuid:" + "-".join((digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:])) + ">"
+
+
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the ARC files in ``path``, with the identifier it gets in WARC."""
+    """One row for each record of the ARC files in ``path``, with the identifier and type it gets in WARC."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*(c.to_pylist() for c in batch.columns)):
-                rows, held = [], 0
+                rows, held, time = [], 0, "1970-01-01T00:00:00Z"
+                about = [f"description: converted from {name}"]
                 for n, (header, body) in enumerate(parse_arc(_opened(content))):
-                    digits = hashlib.md5(f"{name} {n}".encode()).hexdigest()
-                    uuid = "-".join((digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]))
-                    time = datetime.strptime(header["archive-date"], "%Y%m%d%H%M%S").isoformat() + "Z"
+                    if header is None:
+                        about.append("unreadable-header: " + body[:1000].decode("utf-8", "replace"))
+                        continue
+                    if header["url"].startswith("filedesc:"):
+                        time = header["time"]
+                        continue
                     head, payload = _http_parts(body)
-                    url, ip = header["url"], header["ip-address"]
-                    rows.append((f"<urn:uuid:{uuid}>", url, ip, time, head, payload, len(payload), payload_digest(payload)))
+                    kind, content_type = ("response", _HTTP) if head else ("resource", header.get("content-type"))
+                    names = (header["url"], header.get("ip-address"), header["time"], content_type)
+                    rows.append((_record_id(f"{name} {n}"), kind, *names, head, payload, len(payload), payload_digest(payload)))
                     held += len(body)
                     if held > 1 << 24:
                         yield _columns(rows, _RECORD)
                         rows, held = [], 0
+                text = "".join(line + "\r\n" for line in about).encode()
+                rows.append((_record_id(name), "warcinfo", None, None, time, "application/warc-fields", b"", text, len(text), payload_digest(text)))
                 yield _columns(rows, _RECORD)
 
     files = spark.read.format("binaryFile").load(path).selectExpr("regexp_extract(path, '[^/]*$', 0) AS name", "content")
@@ -101,13 +141,13 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
 def _warc_record(kind: Column) -> Column:
     """A record as text, without the blank lines that end it."""
-    block = F.when(kind == "response", F.concat("head", "payload")).otherwise(F.col("head"))
+    block = F.when(kind == "revisit", F.col("head")).otherwise(F.concat("head", "payload"))
     fields = {
         "WARC-Type": kind, "WARC-Record-ID": F.col("id"), "WARC-Date": F.col("time"), "WARC-Target-URI": F.col("url"),
         "WARC-IP-Address": F.col("ip"), "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
         "WARC-Refers-To": F.col("first_id"),
         "WARC-Profile": F.when(kind == "revisit", "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"),
-        "X-Payload-Length": F.col("payload_bytes"), "Content-Type": F.lit("application/http; msgtype=response"),
+        "X-Payload-Length": F.col("payload_bytes"), "Content-Type": F.col("content_type"),
         "Content-Length": F.octet_length(block),
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
@@ -115,21 +155,29 @@ def _warc_record(kind: Column) -> Column:
     return F.concat(header.cast("binary"), block).cast("string")
 
 
-def convert(spark: SparkSession, arc_path: str, warc_path: str, least_revisit_bytes: int = 0) -> None:
+def convert(
+    spark: SparkSession, arc_path: str, warc_path: str, least_revisit_bytes: int = 0, order: Column | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
     """Writes the records of the ARC files in ``arc_path`` as gzipped WARC files in the new folder ``warc_path``.
 
     Payloads under ``least_revisit_bytes`` are always kept as responses.
+    ``order``, over the columns of :func:`read_arc`, picks another response than
+    the earliest of equal payloads: that for which it is smallest.
     """
     records = read_arc(spark, arc_path)
+    place = F.struct("time", "id") if order is None else F.struct(order.alias("order"), "time", "id")
     firsts = (
-        records.where(F.col("payload_bytes") >= least_revisit_bytes)
-        .groupBy(F.col("payload_digest").alias("_digest")).agg(F.min(F.struct("time", "id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        records.where((F.col("type") == "response") & (F.col("payload_bytes") >= least_revisit_bytes))
+        .groupBy(F.col("payload_digest").alias("_digest")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where("_n > 1").select("_digest", F.col("_first.id").alias("first_id")).checkpoint()
     )
-    joined = records.join(firsts, F.col("payload_digest") == F.col("_digest"), "left")
+    repeated = (F.col("payload_digest") == F.col("_digest")) & (F.col("type") == "response")
+    joined = records.join(firsts, repeated, "left")
     joined = joined.withColumn("first_id", F.when(F.col("first_id") != F.col("id"), F.col("first_id")))
-    kind = F.when(F.col("first_id").isNull(), "response").otherwise("revisit")
-    joined.select(_warc_record(kind)).write.option("lineSep", _END).option("compression", "gzip").text(warc_path)
+    kind = F.when(F.col("first_id").isNull(), F.col("type")).otherwise("revisit")
+    written = joined.select(_warc_record(kind)).write.option("lineSep", _END).option("compression", "gzip")
+    written.option("maxRecordsPerFile", records_per_file).text(warc_path)
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -144,6 +192,17 @@ def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = start + size + len(_END)
 
 
+def with_referred(records: DataFrame, key: str) -> DataFrame:
+    """``records`` with the ``key`` of the record that each revisit refers to, in place of its identifier.
+
+    ``records (id, refers_to, key)`` is read twice.
+    """
+    named = records.select(F.col("id").alias("_id"), F.col(key).alias("_key"))
+    referred = records.where(F.col("refers_to").isNotNull()).join(named, F.col("refers_to") == F.col("_id"))
+    others = records.where(F.col("refers_to").isNull()).withColumn("refers_to", F.lit(None).cast(records.schema[key].dataType))
+    return others.unionByName(referred.withColumn("refers_to", F.col("_key")).drop("_id", "_key"))
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record: ``(id, type, url, time, refers_to, head, payload, payload_bytes, payload_digest)``.
 

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from revtally.llm import archives
 
@@ -30,7 +31,9 @@ def test_round_trip(spark, scratch, tmp_path, least):
     (tmp_path / "one.arc").write_bytes(arc(1, V1, one))
     (tmp_path / "two.arc.gz").write_bytes(gzip.compress(arc(2, V2, two)))
     archives.convert(spark, str(tmp_path), f"{scratch}/warc", least)
-    got = {r.url: r for r in archives.read_warc(spark, f"{scratch}/warc").collect()}
+    records = archives.read_warc(spark, f"{scratch}/warc").collect()
+    got = {r.url: r for r in records if r.type != "warcinfo"}
+    assert len(records) == len(got) + 2
     assert got.keys() == {u for u, _, _ in one + two}
     first = {}
     for url, date, body in sorted(one + two, key=lambda r: r[1]):
@@ -40,11 +43,34 @@ def test_round_trip(spark, scratch, tmp_path, least):
         if payload in first and len(payload) >= least:
             assert (r.type, r.refers_to, bytes(r.payload)) == ("revisit", first[payload], b"")
         else:
-            assert (r.type, r.refers_to, bytes(r.payload)) == ("response", None, payload)
+            kind = "response" if body.startswith(HTTP) else "resource"
+            assert (r.type, r.refers_to, bytes(r.payload)) == (kind, None, payload)
             first.setdefault(payload, r.id)
 
 
-def test_empty_archive(spark, scratch, tmp_path):
+@pytest.mark.parametrize("bad", [b"http://x 192.0.2.7 2001 text/html 5", b"nonsense", b"http://x 192.0.2.7 20011301000000 text/html 5"])
+def test_unreadable_header_loses_its_own_record_only(spark, scratch, tmp_path, bad):
+    whole = arc(1, V1, [(f"http://a/{i}", "20010101000000", HTTP + b"%d" % i) for i in range(3)])
+    header = b"http://a/1 192.0.2.7 20010101000000 text/html %d" % (len(HTTP) + 1)
+    (tmp_path / "one.arc").write_bytes(whole.replace(header, bad))
+    archives.convert(spark, str(tmp_path), f"{scratch}/warc")
+    got = archives.read_warc(spark, f"{scratch}/warc").collect()
+    assert sorted(r.url for r in got if r.type == "response") == ["http://a/0", "http://a/2"]
+    (info,) = [bytes(r.payload).decode() for r in got if r.type == "warcinfo"]
+    assert info == f"description: converted from one.arc\r\nunreadable-header: {bad.decode()}\r\n"
+
+
+def test_order_of_equal_payloads_and_file_size(spark, scratch, tmp_path):
+    (tmp_path / "one.arc").write_bytes(arc(1, V1, [(f"http://a/{i}", f"2001010100000{i}", HTTP + b"same") for i in range(9)]))
+    archives.convert(spark, str(tmp_path), f"{scratch}/warc", order=-F.regexp_extract("url", r"(\d)$", 1).cast("int"), records_per_file=4)
+    records = archives.read_warc(spark, f"{scratch}/warc").where("type != 'warcinfo'").cache()
+    got = archives.with_referred(records, "url").collect()
+    assert sorted((r.url, r.refers_to) for r in got) == [(f"http://a/{i}", "http://a/8" if i < 8 else None) for i in range(9)]
+    assert spark.read.format("binaryFile").load(f"{scratch}/warc").count() == 3
+
+
+def test_empty_archives(spark, scratch, tmp_path):
     (tmp_path / "none.arc").write_bytes(arc(1, V1, []))
+    (tmp_path / "nothing.arc").write_bytes(b"\n")
     archives.convert(spark, str(tmp_path), f"{scratch}/warc")
-    assert archives.read_warc(spark, f"{scratch}/warc").count() == 0
+    assert [r.type for r in archives.read_warc(spark, f"{scratch}/warc").collect()] == ["warcinfo"] * 2
