@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import duckdb
 from pyspark.sql import functions as F
 
 from revtally.llm import digests
@@ -54,3 +55,11 @@ def test_anti_join_reads_the_index_without_a_shuffle(spark, scratch):
     new = texts.groupBy("digest").count().join(index.read().select("digest").hint("merge"), "digest", "left_anti")
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_documents_match_duckdb_statement(spark, sf001):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{sf001}/documents.parquet')")
+    want = con.sql(digests.DOCUMENT_COPIES_SQL)
+    got = digests.document_copies(spark, sf001)
+    assert got.columns == want.columns and sorted(map(tuple, got.collect())) == sorted(want.fetchall())
