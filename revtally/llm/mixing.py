@@ -136,14 +136,24 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document that a block cuts appears as parts, each with the words it takes
     and the white space after them.
     """
-    rows = frames.staged(_sized(frames.carried(docs, text=F.col("text"), source=F.col("source"))), "mixing")
+    sized = _sized(frames.carried(docs, text=F.col("text"), source=F.col("source")))
+    rows = frames.staged(sized.withColumn(frames.ROW, F.col(frames.ROW).dropFields("text")), "mixing")
     _, used = mix(rows.select("row", "key", "source", "size"))
-    used = used.select(F.col("row").alias("_of"), "slot", F.col("start").alias("place"), "skip", "words")
-    words = F.regexp_extract_all("text", F.lit(f"(?:^{SPACE}+)?{WORD}+{SPACE}*"), F.lit(0))
-    part = F.array_join(F.slice(words, (F.col("skip") + 1).cast("int"), F.col("words").cast("int")), "")
-    joined = rows.join(used, F.col("row") == F.col("_of"))
-    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(part)
-    return frames.unpacked(joined.withColumn("text", text), "slot", "place", "text")
+    part = F.struct("slot", F.col("start").alias("place"), "skip", "words")
+    parts = used.groupBy(F.col("row").alias("_of")).agg(F.collect_list(part).alias("parts"))
+
+    # A text is split into words once, and only if some block cuts it.
+    split = F.regexp_extract_all("text", F.lit(f"(?:^{SPACE}+)?{WORD}+{SPACE}*"), F.lit(0))
+    words = F.when(F.exists("parts", lambda p: p["words"] < F.col("size")), split)
+
+    def taken(words: Column, p: Column) -> Column:
+        cut = F.array_join(F.slice(words, (p["skip"] + 1).cast("int"), p["words"].cast("int")), "")
+        text = F.when(p["words"] == F.col("size"), F.col("text")).otherwise(cut)
+        return F.struct(p["slot"].alias("slot"), p["place"].alias("place"), text.alias("text"))
+
+    texts = F.flatten(F.transform(F.array(words), lambda w: F.transform("parts", lambda p: taken(w, p))))
+    joined = rows.join(parts, F.col("row") == F.col("_of")).select(frames.ROW, F.explode(texts).alias("taken"))
+    return frames.unpacked(joined.select(frames.ROW, "taken.*"), "slot", "place", "text")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

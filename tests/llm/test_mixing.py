@@ -1,6 +1,7 @@
 """Source targets, the slot schedule and the mixed texts."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -67,3 +68,16 @@ def test_mixed_texts_are_whole_and_spread(spark):
     half = Counter(r.source for r in out if r.slot < out[-1].slot / 2)
     assert half["a"] and half["B"] and half["b"]
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_a_long_text_is_cut_in_linear_time(spark):
+    took = {}
+    for size in (60_000, 600_000):
+        text = " ".join(f"w{i}" for i in range(size))
+        docs = spark.createDataFrame([(1, "a", text)], "doc_id long, source string, text string")
+        start = time.monotonic()
+        parts = mixing.mixed_documents(docs).select("slot", "text").collect()
+        took[size] = time.monotonic() - start
+        counts = Counter(int(w[1:]) for r in parts for w in r.text.split())
+        assert len(counts) == size and sum(counts.values()) == 1.5 * size and max(counts.values()) == 2
+    assert took[600_000] < 12 * took[60_000]
