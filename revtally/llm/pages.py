@@ -21,7 +21,7 @@ import html
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -60,30 +60,42 @@ _ASIDE = frozenset(
 
 @dataclass
 class Block:
+    """A run of text, the names of the blocks around it, and those of the nearest one."""
+
     text: str
-    around: tuple[frozenset[str], ...]
+    names: frozenset[str]
+    nearest: frozenset[str]
     linked: float
 
-    def names(self) -> set[str]:
-        return set().union(*self.around)
-
 
 def blocks(page: str) -> Iterator[Block]:
-    """The leaf blocks of a page in order, with white space made single."""
-    around: list[tuple[str, frozenset[str]]] = []
+    """The leaf blocks of a page in order, with white space made single.
+
+    An open tag shares the names of the blocks around it unless it adds some, so
+    deep nesting costs no more than the tags and names themselves.
+    """
+    none: frozenset[str] = frozenset()
+    around: list[tuple[str, frozenset[str], frozenset[str]]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    linked = links = 0
+    linked = 0
 
     def finished() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            outer = tuple(names for tag, names in around if tag not in _INLINE)
-            yield Block(text, outer, linked / max(sum(map(len, parts)), 1))
+            _, names, nearest = around[-1] if around else ("", none, none)
+            yield Block(text, names, nearest, linked / max(sum(map(len, parts)), 1))
+
+    def close(tag: str) -> None:
+        last = ""
+        while last != tag:
+            last = around.pop()[0]
+            opened[last] -= 1
 
     for m in _TOKEN.finditer(page):
         if m["text"]:
             parts.append(m["text"])
-            linked += len(m["text"]) if links else 0
+            linked += len(m["text"]) if opened["a"] else 0
             continue
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -93,16 +105,19 @@ def blocks(page: str) -> Iterator[Block]:
         elif tag not in _INLINE:
             yield from finished()
             parts, linked = [], 0
-        opened = [t for t, _ in around]
         if m["end"]:
-            if tag in opened:
-                del around[len(opened) - 1 - opened[::-1].index(tag) :]
+            if opened[tag]:
+                close(tag)
         elif tag not in _VOID:
-            if tag in _CLOSES_ITSELF and tag in opened[-3:]:
-                del around[len(opened) - 1 - opened[::-1].index(tag) :]
-            words = " ".join(a or b or c for a, b, c in _NAMES.findall(m["more"])).lower()
-            around.append((tag, frozenset([tag, *re.split(r"[^a-z]+", words)]) - {""}))
-        links = sum(t == "a" for t, _ in around)
+            if tag in _CLOSES_ITSELF and any(t == tag for t, _, _ in around[-3:]):
+                close(tag)
+            _, names, nearest = around[-1] if around else ("", none, none)
+            if tag not in _INLINE:
+                words = " ".join(a or b or c for a, b, c in _NAMES.findall(m["more"])).lower()
+                nearest = frozenset([tag, *re.split(r"[^a-z]+", words)]) - {""}
+                names = names if nearest <= names else names | nearest
+            around.append((tag, names, nearest))
+            opened[tag] += 1
     yield from finished()
 
 
@@ -111,8 +126,8 @@ def features(page: Sequence[Block], hidden: frozenset[str] = frozenset()) -> lis
     out = []
     for i, b in enumerate(page):
         text, size = b.text, len(b.text)
-        found = [f"in {n}" for n in b.names() - hidden]
-        found += [f"at {n}" for n in (b.around[-1] if b.around else ()) if n not in hidden]
+        found = [f"in {n}" for n in b.names - hidden]
+        found += [f"at {n}" for n in b.nearest - hidden]
         found += [
             "any", f"size {min(size.bit_length(), 10)}", f"linked {round(b.linked * 4)}", f"ends {text[-1] in '.!?…'}",
             f"commas {min(text.count(','), 3)}", f"sign {text[0] in '©®|»'}", f"first {i == 0}", f"last {i == len(page) - 1}",
@@ -123,7 +138,7 @@ def features(page: Sequence[Block], hidden: frozenset[str] = frozenset()) -> lis
 
 def labels(page: Sequence[Block]) -> list[int]:
     """1 for blocks that the markup places in the main part, else 0."""
-    return [int(bool(b.names() & _MAIN) and not b.names() & _ASIDE) for b in page]
+    return [int(bool(b.names & _MAIN) and not b.names & _ASIDE) for b in page]
 
 
 @dataclass

@@ -1,6 +1,7 @@
 """Main text of pages.  The pages here are made up for the tests."""
 
 import random
+import time
 from itertools import product
 from math import exp
 
@@ -38,6 +39,15 @@ def test_blocks_of_odd_pages():
     assert len(text("<div>" * 3000 + "x")) == 1
 
 
+def test_deep_nesting_takes_linear_time():
+    model, took = pages.PageField({"any": 1.0}), {}
+    for depth in (5_000, 50_000):
+        start = time.process_time()
+        assert pages.main_text("<div>word " * depth, model) == " ".join(["word"] * depth)
+        took[depth] = time.process_time() - start
+    assert took[50_000] < 20 * took[5_000]
+
+
 def test_decoding_and_chances_match_all_labellings():
     model = pages.PageField({"a": 1.3, "b": -0.7, "c": 0.2}, ((0.5, -0.3), (0.1, 0.9)))
     page = [["a", "b"], ["b"], ["c"], ["b", "b"], ["a"]]
