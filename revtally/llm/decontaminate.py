@@ -8,7 +8,8 @@ shorter than that.
 
 Only items are held in memory, never documents.  Items are cut into shards of
 about ``SHARD_WORDS`` words; the texts are read once for each shard, so that one
-broadcast automaton stays within a known size however large a benchmark is.
+broadcast automaton stays within a known size however large a benchmark is.  With
+more than one shard the texts are stored once, and each shard adds only its hits.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with
 ``A-Z`` in lower case.  Null and empty texts have no words and no hits; items
@@ -19,18 +20,23 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revtally.llm import frames
 
 MIN_WORDS = 10
 SHARD_WORDS = 500_000
 
+_RANGES = "array<struct<start: int, stop: int>>"
+_ARROW_RANGES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
@@ -151,34 +157,49 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS)
     words = items.agg(F.coalesce(F.sum(F.size(F.split("text", " "))), F.lit(0))).first()[0]
     shards = 1 + words // SHARD_WORDS
     rows = frames.carried(docs, text=F.col("text"))
-    empty = ["CAST(0 AS BIGINT) AS n_words", "CAST(array() AS array<struct<start: int, stop: int>>) AS hits"]
-    rows = rows.selectExpr("*", *empty, "CAST(array() AS array<string>) AS items")
+    if shards == 1:
+        return _marked(rows, _automaton(items, min_words))
+    rows = frames.staged(rows.withColumn("id", F.monotonically_increasing_id()), "texts")
+    found = []
     for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).collect()
-        automaton = ItemAutomaton([(r.item_id, r.text.encode()) for r in part], min_words)
-        rows = _marked(rows if shard == 0 else frames.staged(rows, "hits"), automaton)
-    return rows
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
+        marked = _marked(rows.select("id", "text"), _automaton(part, min_words)).drop("text")
+        found.append(marked if shard == 0 else marked.where(F.size("hits") > 0))
+    joined = F.pandas_udf(lambda hits: hits.map(_joined), _RANGES)
+    every = lambda name: F.flatten(F.collect_list(name))
+    texts = reduce(DataFrame.union, found).groupBy(F.col("id").alias("_id")).agg(
+        F.max("n_words").alias("n_words"), joined(every("hits")).alias("hits"),
+        F.array_sort(F.array_distinct(every("items"))).alias("items"),
+    )
+    return rows.join(texts, F.col("id") == F.col("_id")).drop("id", "_id")
+
+
+def _automaton(items: DataFrame, min_words: int) -> ItemAutomaton:
+    return ItemAutomaton([(r.item_id, r.text.encode()) for r in items.collect()], min_words)
+
+
+def _joined(hits: Iterable[dict[str, int]]) -> list[dict[str, int]]:
+    return [{"start": a, "stop": b} for a, b in merged((h["start"], h["stop"]) for h in hits)]
 
 
 def _marked(rows: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+    """``rows`` with ``n_words``, ``hits`` and ``items`` of their ``text``."""
     shared = rows.sparkSession.sparkContext.broadcast(automaton)
+    at = rows.columns.index("text")
+    results = StructType.fromDDL(f"n_words bigint, hits {_RANGES}, items array<string>")
+    schema = StructType([*rows.schema.fields, *results.fields])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = shared.value.search
         for batch in batches:
-            row, text, _, hits, items = batch.columns
-            found = [search((t.as_py() or "").encode()) for t in text]
-            earlier = zip(found, hits.to_pylist(), items.to_pylist())
-            results = [
-                (n, merged([*((h["start"], h["stop"]) for h in old), *new]), sorted({*names, *named} - {None}))
-                for (n, new, named), old, names in earlier
-            ]
-            n_words, ranges, names = zip(*results) if results else ((), (), ())
-            ranges = [[{"start": a, "stop": b} for a, b in r] for r in ranges]
-            added = [pa.array(n_words, pa.int64()), pa.array(ranges, hits.type), pa.array(names, items.type)]
-            yield pa.RecordBatch.from_arrays([row, text, *added], batch.schema.names)
-
-    return rows.mapInArrow(mark, rows.schema)
+            found = [search((t.as_py() or "").encode()) for t in batch.column(at)]
+            n_words, hits, items = zip(*found) if found else ((), (), ())
+            ranges = [[{"start": a, "stop": b} for a, b in r] for r in hits]
+            named = [sorted(names - {None}) for names in items]
+            added = [pa.array(n_words, pa.int64()), pa.array(ranges, _ARROW_RANGES), pa.array(named, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema.names)
+
+    return rows.mapInArrow(mark, schema)
 
 
 def without_ranges(text: str, ranges: list) -> str:

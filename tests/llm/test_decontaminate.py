@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from revtally.llm import decontaminate
 from revtally.llm.decontaminate import ItemAutomaton
 
@@ -57,12 +59,16 @@ def test_spans_are_cut_and_the_rest_stays(spark, monkeypatch):
     assert decontaminate.remove_benchmark_text(docs.limit(0), benchmark.limit(0)).count() == 0
 
 
-def test_job_matches_brute_force(spark, scratch):
+@pytest.mark.parametrize("words_in_shard", [500_000, 90])
+def test_job_matches_brute_force(spark, scratch, monkeypatch, words_in_shard):
+    monkeypatch.setattr(decontaminate, "SHARD_WORDS", words_in_shard)
     docs, items = _tables()
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     texts = dict(docs)
-    for r in decontaminate.contaminated_documents(spark, scratch).collect():
+    found = decontaminate.contaminated_documents(spark, scratch).collect()
+    assert sorted(r.doc_id for r in found) == sorted(texts)
+    for r in found:
         n, hit, names = brute(texts[r.doc_id], items)
         digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
         assert tuple(r)[1:] == (n, hit, len(names), digest, hit > 0)
