@@ -6,9 +6,8 @@
 * :func:`top_k` with groups filters ``row_number() <= k`` over a window, which
   Spark plans with a partial ``WindowGroupLimit`` before the window exchange,
   so each task ships at most k rows per group however skewed the groups are.
-  Above ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default)
-  the partial limit is not planned; :func:`top_k` raises the threshold for
-  larger k.
+  Spark plans no partial limit for k above 1,000.  Groups are then first cut to
+  their k best rows in each of ``SHARES`` parts, so that no task ranks a whole group.
 * :func:`global_rank` numbers all rows of an unbounded DataFrame without
   putting them in one task: rows are range-partitioned and sorted within
   partitions, each partition counts its rows, and partition offsets (one row
@@ -22,24 +21,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of a checkpointed partition are numbered with monotonically_increasing_id,
 # which keeps the partition index in the bits above this shift.
 _ID_SHIFT = 33
 
+# The largest k for which Spark limits groups before the shuffle, and the parts of a group above it.
+PARTIAL_LIMIT = 1000
+SHARES = 64
+
 
 def by_count_then_word(count: str = "cnt", word: str = "word") -> list[Column]:
     """The report order: count descending, then word ascending."""
     return [F.col(count).desc(), F.col(word).asc()]
 
 
-def _ensure_group_limit(spark: SparkSession, k: int) -> None:
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    current = int(spark.conf.get(key, "1000"))
-    if k > current:
-        spark.conf.set(key, str(k))
+def _best_of_shares(df: DataFrame, k: int, order: Sequence[Column], by: Sequence[str], rank: Column) -> DataFrame:
+    """Rows among the first ``k`` of their share of a group, which all of the group's first ``k`` are."""
+    if k <= PARTIAL_LIMIT:
+        return df
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(SHARES))
+    within = Window.partitionBy(*by, "_share").orderBy(*order)
+    ranked = df.withColumn("_share", share).withColumn("_in_share", rank.over(within))
+    return ranked.where(F.col("_in_share") <= k).drop("_share", "_in_share")
 
 
 def top_k(
@@ -56,7 +62,7 @@ def top_k(
     if not by:
         best = df.orderBy(*order).limit(k)
         return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    _ensure_group_limit(df.sparkSession, k)
+    df = _best_of_shares(df, k, order, by, F.row_number())
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
@@ -69,7 +75,7 @@ def top_k_with_ties(
     rank_col: str = "rnk",
 ) -> DataFrame:
     """Rows whose rank (1 + rows strictly before) within their group is at most k."""
-    _ensure_group_limit(df.sparkSession, k)
+    df = _best_of_shares(df, k, order, by, F.rank())
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
 

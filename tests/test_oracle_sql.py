@@ -56,6 +56,7 @@ CASES = [
     (best_rated.item_running_average, best_rated.ITEM_RUNNING_AVERAGE_SQL),
     (best_rated.item_rating_trend_breaks, best_rated.ITEM_RATING_TREND_BREAKS_SQL),
     (posts.reviewer_bursts, posts.REVIEWER_BURSTS_SQL),
+    (posts.rating_seen_before_posting, posts.RATINGS_SEEN_SQL),
     (best_rated.min_support_sweep, best_rated.MIN_SUPPORT_SWEEP_SQL),
     (best_rated.top_reviewers, best_rated.TOP_REVIEWERS_SQL),
     (best_rated.approx_distinct_reviewers_per_item, best_rated.APPROX_DISTINCT_REVIEWERS_PER_ITEM_SQL),

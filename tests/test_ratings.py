@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from revtally.functions.formatting import py_float_text, report_field, tsv_line
-from revtally.operators.ranking import by_count_then_word, top_k
+from revtally.operators.ranking import by_count_then_word, top_k, top_k_with_ties
 from revtally.operators.ratings import (
     bucket_by_rating,
     category_winners,
@@ -125,3 +125,17 @@ def test_python2_float_text(spark):
     assert got == ["5.0", "4.97", "4.93859649123", "4.90909090909", "None"]
     line = df.limit(1).select(tsv_line(report_field(F.lit(None).cast("string")), py_float_text("v"))).first()[0]
     assert line == "None\t5.0"
+
+
+def test_large_k_with_groups_keeps_session_settings(spark):
+    rows = [(g, i % 1700, f"w{i:05}") for g in ("a", "b") for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, cnt int, word string")
+    before = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", None)
+    order = [F.col("cnt").desc(), F.col("word").asc()]
+    got = {(r.g, r.rnk): r.word for r in top_k(df, 1500, order, by=["g"]).collect()}
+    best = sorted((r for r in rows if r[0] == "a"), key=lambda r: (-r[1], r[2]))[:1500]
+    assert got == {(g, i): r[2] for g in ("a", "b") for i, r in enumerate(best, 1)}
+    tied = top_k_with_ties(df, 1500, order[:1], by=["g"]).where("g = 'b'").collect()
+    counts = sorted((r[1] for r in rows if r[0] == "b"), reverse=True)
+    assert len(tied) == sum(c >= counts[1499] for c in counts)
+    assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", None) == before
