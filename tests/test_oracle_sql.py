@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revtally.plans import best_rated, corpus, deliveries, graph, posts, quotes, review_words, reviewers, scans, spelling
+from revtally.plans import best_rated, corpus, deliveries, graph, posts, quotes, review_words, reviewers, scans, spelling, titles
 from tests.helpers import bag
 
 CASES = [
@@ -70,6 +70,7 @@ CASES = [
     (quotes.quote_words_by_decade, quotes.QUOTE_WORDS_BY_DECADE_SQL),
     (reviewers.reviewer_retention_by_cohort, reviewers.REVIEWER_RETENTION_SQL),
     (spelling.misspelling_merge, spelling.MISSPELLING_MERGE_SQL),
+    (titles.titles_mentioned_in_reviews, titles.TITLES_MENTIONED_SQL),
     (scans.stopword_set, scans.STOPWORD_TABLE_SQL),
 ]
 
