@@ -54,11 +54,23 @@ STOP_WORDS_SCHEMA = T.StructType(
     [T.StructField("line_no", T.IntegerType()), T.StructField("word", T.StringType())]
 )
 
+REVIEW_POSTS_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_seq", T.LongType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("reviewerID", T.StringType()),
+        T.StructField("asin", T.StringType()),
+        T.StructField("overall", T.DoubleType()),
+        T.StructField("posted_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "product_meta": PRODUCT_META_SCHEMA,
     "corpus_lines": CORPUS_LINES_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
+    "review_posts": REVIEW_POSTS_SCHEMA,
 }
 
 
