@@ -71,23 +71,36 @@ _ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|35|6011|65)"
 _CUES = r"(?i)(?:mail|contact|write to|tel|phone|call|mobile|fax|card|visa|address)\W*(?:\w+\W+){0,2}$"
 _OTHER_NUMBERS = r"(?i)(?:isbn|issn|order|invoice|version|serial|page|article|doi|id|no|nr)\W*$"
 
-_SPANS = "array<struct<start: int, stop: int, value: string>>"
+CONTEXT = 40  # characters before a span that its labelers see
+PIECE = 1024
+_OPEN = "struct<start: int, stop: int, value: string, before: string>"
+_SPANS = "array<struct<start: int, stop: int, value: string, before: string, after: string>>"
 
 
 def _found(text: Column, pattern: str) -> Column:
-    """Leftmost matches of ``pattern`` with their offsets."""
+    """Leftmost matches of ``pattern`` with their offsets, the ``CONTEXT`` characters before and the one after.
+
+    The context is carried along from match to match, as reading it from the
+    text would walk the text from its start for each match.
+    """
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(between.alias("between"), matches.alias("value"))
 
     def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["between"])
-        stop = start + F.coalesce(F.length(x["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), x["value"].alias("value"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        last = done["last"]
+        value = F.coalesce(x["value"], F.lit(""))
+        start = last["stop"] + F.length(x["between"])
+        span = F.struct(
+            start.alias("start"), (start + F.length(value)).alias("stop"), x["value"].alias("value"),
+            F.right(F.concat(last["before"], F.coalesce(last["value"], F.lit("")), x["between"]), F.lit(CONTEXT)).alias("before"),
+        )
+        after = F.left(F.concat(x["between"], value), F.lit(1)).alias("after")
+        closed = F.concat(done["spans"], F.array(F.struct(*[last[c].alias(c) for c in ("start", "stop", "value", "before")], after)))
+        return F.struct(span.alias("last"), F.when(last["value"].isNull(), done["spans"]).otherwise(closed).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.filter(F.aggregate(steps, nothing, step)["spans"], lambda s: s["value"].isNotNull())
+    none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit(None).cast("string").alias("value"), F.lit("").alias("before"))
+    return F.aggregate(steps, F.struct(none.cast(_OPEN).alias("last"), F.array().cast(_SPANS).alias("spans")), step)["spans"]
 
 
 def _digits(value: Column) -> Column:
@@ -132,11 +145,10 @@ def _known_host(value: Column) -> Column:
     return F.when(known, True).when(prose, False)
 
 
-def _judged(text: Column, kind: str, span: Column, strict: bool) -> Column:
+def _judged(kind: str, span: Column, strict: bool) -> Column:
     """A candidate with its votes and the features of its form."""
     value, digits = span["value"], _digits(span["value"])
-    before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
-    after = F.substring(text, span["stop"] + 1, F.lit(1))
+    before, after = span["before"], span["after"]
     known = {
         "email": _known_host(value), "card": digits.rlike(_ISSUERS) & _luhn(digits),
         "ip": ~value.rlike(r"^(?:0|127|255)\."), "phone": ~digits.rlike(r"^(?:0000|1234)"),
@@ -165,7 +177,7 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("taken", F.concat(*KINDS))
     apart = lambda s: ~F.exists("taken", lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
     possible = {"email": body.rlike(r"(?:\(at\)|\[at\]| at )"), "card": body.rlike("[0-9]{4}"), "phone": body.rlike(r"[0-9]{4}|[0-9]{2}[\x20./-][0-9]{2}")}
-    judge = lambda kind, strict: lambda s: _judged(body, kind, s, strict)
+    judge = lambda kind, strict: lambda s: _judged(kind, s, strict)
     parts = []
     for kind in KINDS:
         parts.append(F.transform(kind, judge(kind, True)))
@@ -206,16 +218,25 @@ def with_spans(candidates: DataFrame, sure: float = 0.9) -> DataFrame:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets."""
+    """``text`` with each span replaced by its kind in angle brackets.
+
+    The text is cut into pieces first, so that what lies between two spans is
+    taken from the pieces around it.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+    def part(done: Column, stop: Column) -> Column:
+        first = F.floor(done["at"] / PIECE).cast("int")
+        near = F.slice(done["pieces"], first + 1, F.greatest(F.floor(stop / PIECE).cast("int") - first + 1, F.lit(0)))
+        return F.substring(F.array_join(near, ""), done["at"] - first * PIECE + 1, F.greatest(stop - done["at"], F.lit(0)))
 
     def step(done: Column, s: Column) -> Column:
-        clear = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        parts = F.concat(done["parts"], F.array(clear, F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
-        longer = F.struct(s["stop"].alias("at"), parts.alias("parts"))
+        parts = F.concat(done["parts"], F.array(part(done, s["start"]), F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
+        longer = F.struct(s["stop"].alias("at"), parts.alias("parts"), done["pieces"].alias("pieces"))
         return F.when(s["stop"] > done["at"], longer).otherwise(done)
 
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["stop"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"), pieces.alias("pieces"))
     rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, step, rest))
 

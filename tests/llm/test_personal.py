@@ -80,3 +80,11 @@ def test_addresses_and_phones_of_other_countries(spark):
     docs = spark.createDataFrame(list(enumerate([*wanted, *usual])), "doc_id long, text string")
     got = {r.doc_id: r.text for r in personal.mask_personal_data(docs).collect()}
     assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
+def test_masking_a_text_with_many_spans(spark):
+    line = "\U0001f600 write to jo{0}@host.org, then call +1 (602) 555-{0}. "
+    text, masked = "".join(line.format(i) for i in range(1000, 1400)), "\U0001f600 write to <EMAIL>, then call <PHONE>. " * 400
+    docs = spark.createDataFrame([(1, text), (2, "x" * 2047 + " a@b.org"), (3, "a@b.org" + " x" * 2000)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal.mask_personal_data(docs).collect()}
+    assert got == {1: masked, 2: "x" * 2047 + " <EMAIL>", 3: "<EMAIL>" + " x" * 2000}
