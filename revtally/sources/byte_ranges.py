@@ -3,13 +3,15 @@
 Spark's text reader picks a codec by a file's name and reads a compressed file in
 one task.  Corpora also hold plain text under such names (a ``.list.gz`` that was
 never compressed, say).  This source reads all files below a folder as plain text
-and cuts large ones into ranges, one task for each range or run of small files::
+and cuts large ones into ranges::
 
     spark.dataSource.register(ByteRangeText)
     spark.read.format("byte_range_text").option("rangeBytes", 1 << 26).load(folder)
 
 A line belongs to the range that holds its first byte; its task reads on to the
-line's end.  A task needs memory for one block and the longest line.
+line's end.  A task takes one range or a run of small files; small ranges share
+tasks, so that their number does not grow with that of the ranges.  A task needs
+memory for one block and the longest line.
 
 The folder is listed and read with ``pyarrow.fs``, which knows local paths and
 ``hdfs``, ``s3`` and ``gs`` addresses.
@@ -28,6 +30,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 RANGE_BYTES = 64 << 20
 BLOCK_BYTES = 4 << 20
+BEYOND_BYTES = 4 << 10
+TASKS = 200
 LINE_END = re.compile(rb"\r\n|\r|\n")
 
 
@@ -50,7 +54,7 @@ def lines_between(file, start: int, end: int, block: int = BLOCK_BYTES) -> Itera
     file.seek(at)
     first = 0 if start == 0 else None
     held: list[bytes] = []
-    while data := file.read(block):
+    while data := file.read(min(block, max(end - at, BEYOND_BYTES))):
         while data.endswith(b"\r") and (more := file.read(1)):  # an LF may belong to this CR
             data += more
         done = 0
@@ -63,14 +67,14 @@ def lines_between(file, start: int, end: int, block: int = BLOCK_BYTES) -> Itera
         if first is not None:
             held.append(data[done:])
         at += len(data)
-        if first is None and at > end:
+        if first is None and at >= end:
             return
     if first is not None and first < at:
         yield first, b"".join(held)
 
 
 class FileRanges(InputPartition):
-    """Ranges of files that one task reads: ``(file name, start, end)``."""
+    """Parts of files that one task reads, range by range: ``(file name, start, end)``."""
 
     def __init__(self, ranges: list[tuple[str, int, int]]):
         self.ranges = ranges
@@ -82,15 +86,20 @@ class ByteRangeReader(DataSourceReader):
         self.range_bytes = range_bytes
 
     def partitions(self) -> list[FileRanges]:
-        """Ranges of ``range_bytes``; small files share a task up to that size."""
+        """Parts of ``range_bytes``, or of several such ranges where there would be over ``TASKS`` tasks.
+
+        Small files share a task up to that size.
+        """
         system, root = located(self.path)
-        infos = system.get_file_info(fs.FileSelector(root, recursive=True))
+        infos = [i for i in system.get_file_info(fs.FileSelector(root, recursive=True)) if i.type == fs.FileType.File]
+        share = min(sum(i.size for i in infos) // TASKS, RANGE_BYTES)
+        part = self.range_bytes * max(1, -(-share // self.range_bytes))
         tasks, held, size = [], [], 0
-        for info in sorted((i for i in infos if i.type == fs.FileType.File), key=lambda i: i.path):
+        for info in sorted(infos, key=lambda i: i.path):
             name = info.path[len(root.rstrip("/")) + 1 :]
-            for start in range(0, info.size, self.range_bytes):
-                end = min(start + self.range_bytes, info.size)
-                if held and size + end - start > self.range_bytes:
+            for start in range(0, info.size, part):
+                end = min(start + part, info.size)
+                if held and size + end - start > part:
                     tasks.append(FileRanges(held))
                     held, size = [], 0
                 held.append((name, start, end))
@@ -107,7 +116,8 @@ class ByteRangeReader(DataSourceReader):
 
         for name, start, end in partition.ranges:
             with system.open_input_file(f"{root.rstrip('/')}/{name}") as file:
-                for first, line in lines_between(file, start, end):
+                cuts = range(start, end, self.range_bytes)
+                for first, line in (x for cut in cuts for x in lines_between(file, cut, min(cut + self.range_bytes, end))):
                     names.append(name)
                     starts.append(first)
                     texts.append(line.decode("utf-8", "replace"))

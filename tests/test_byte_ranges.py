@@ -57,3 +57,27 @@ def test_large_files_are_cut_and_small_ones_share_a_task(tmp_path):
         (tmp_path / name).write_bytes(b"x" * size)
     tasks = byte_ranges.ByteRangeReader(str(tmp_path), 100).partitions()
     assert [t.ranges for t in tasks] == [[("a", 0, 10), ("b", 0, 20)], [("c", 0, 100)], [("c", 100, 200)], [("c", 200, 250), ("d", 0, 5)]]
+
+
+def test_many_small_ranges_share_tasks(tmp_path):
+    for name, size in {"a": 3_000_000, "b": 10}.items():
+        (tmp_path / name).write_bytes(b"some line\n" * (size // 10))
+    reader = byte_ranges.ByteRangeReader(str(tmp_path), 100)
+    tasks = reader.partitions()
+    assert 100 < len(tasks) <= byte_ranges.TASKS + 2
+    starts = [at for t in tasks for b in reader.read(t) for at, n in zip(b["start_byte"].to_pylist(), b["file_name"].to_pylist()) if n == "a"]
+    assert starts == list(range(0, 3_000_000, 10))
+
+
+def test_a_range_is_read_without_the_rest_of_its_file():
+    class Counted(io.BytesIO):
+        total = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.total += len(data)
+            return data
+
+    file = Counted(b"some line\n" * 1_000_000)
+    assert len(list(byte_ranges.lines_between(file, 50_000, 60_000))) == 1000
+    assert file.total < 20_000
