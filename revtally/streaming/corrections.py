@@ -75,7 +75,12 @@ def current_item_stats(spark: SparkSession, path: str, per_base: int = BATCHES_P
 
 
 def stream_corrected_item_stats(
-    spark: SparkSession, source_dir: str, work_dir: str, stop_after: int | None = None, per_base: int = BATCHES_PER_BASE
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    stop_after: int | None = None,
+    per_base: int = BATCHES_PER_BASE,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Processes all reviews of ``source_dir`` and returns the item statistics.
 
@@ -86,8 +91,8 @@ def stream_corrected_item_stats(
     publish = _publisher(f"{work_dir}/corrections", per_base)
     checkpoint = f"{work_dir}/checkpoint"
     if stop_after is not None:
-        run_then_stop(corrections_stream(review_stream(spark, source_dir)), publish, checkpoint, "append", stop_after)
-    run(corrections_stream(review_stream(spark, source_dir)), publish, checkpoint, "append")
+        run_then_stop(corrections_stream(review_stream(spark, source_dir, files_per_batch)), publish, checkpoint, "append", stop_after)
+    run(corrections_stream(review_stream(spark, source_dir, files_per_batch)), publish, checkpoint, "append")
     return current_item_stats(spark, f"{work_dir}/corrections", per_base)
 
 

@@ -116,9 +116,9 @@ def word_counts_by_rating_stream(reviews: DataFrame, stop: DataFrame) -> DataFra
 
 
 def stream_word_counts_by_rating(
-    spark: SparkSession, source_dir: str, stop: DataFrame, work_dir: str
+    spark: SparkSession, source_dir: str, stop: DataFrame, work_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
-    counts = word_counts_by_rating_stream(review_stream(spark, source_dir), stop)
+    counts = word_counts_by_rating_stream(review_stream(spark, source_dir, files_per_batch), stop)
     run(counts, _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
     return current_table(spark, f"{work_dir}/log", ["bucket", "word"])
 
@@ -130,8 +130,8 @@ def item_stats_stream(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("num"), F.avg("overall").alias("avg"))
 
 
-def stream_item_stats(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    stats = item_stats_stream(review_stream(spark, source_dir))
+def stream_item_stats(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    stats = item_stats_stream(review_stream(spark, source_dir, files_per_batch))
     run(stats, _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
     return current_table(spark, f"{work_dir}/log", ["asin"])
 
@@ -147,8 +147,8 @@ def daily_counts_stream(reviews: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_review_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    run(daily_counts_stream(review_stream(spark, source_dir)), _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
+def stream_daily_review_counts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    run(daily_counts_stream(review_stream(spark, source_dir, files_per_batch)), _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
     return current_table(spark, f"{work_dir}/log", ["review_day"])
 
 
@@ -162,8 +162,8 @@ def timely_daily_counts_stream(reviews: DataFrame, max_days: int = LATE_AFTER_DA
     return daily_counts_stream(reviews.where(~late))
 
 
-def stream_windowed_late_drop(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    run(timely_daily_counts_stream(review_stream(spark, source_dir)), _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
+def stream_windowed_late_drop(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    run(timely_daily_counts_stream(review_stream(spark, source_dir, files_per_batch)), _epoch_writer(f"{work_dir}/log"), f"{work_dir}/checkpoint", "update")
     return current_table(spark, f"{work_dir}/log", ["review_day"])
 
 
@@ -180,8 +180,8 @@ def dedupe_stream(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id", "crawled_at"])
 
 
-def stream_dedupe_reviews(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    run(dedupe_stream(review_stream(spark, source_dir)), _epoch_writer(f"{work_dir}/out"), f"{work_dir}/checkpoint", "append")
+def stream_dedupe_reviews(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    run(dedupe_stream(review_stream(spark, source_dir, files_per_batch)), _epoch_writer(f"{work_dir}/out"), f"{work_dir}/checkpoint", "append")
     return spark.read.parquet(f"{work_dir}/out").drop("epoch")
 
 
@@ -203,6 +203,7 @@ def stream_top_words_with_restart(
     work_dir: str,
     k: int = RATING_TOP_K,
     stop_after: int = 2,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Publish the per-bucket top k after each batch; stop midway, restart, finish.
 
@@ -211,9 +212,9 @@ def stream_top_words_with_restart(
     """
     publish = _top_words_publisher(f"{work_dir}/published", k)
     checkpoint = f"{work_dir}/checkpoint"
-    first = word_counts_by_rating_stream(review_stream(spark, source_dir), stop)
+    first = word_counts_by_rating_stream(review_stream(spark, source_dir, files_per_batch), stop)
     run_then_stop(first, publish, checkpoint, "complete", stop_after)
-    again = word_counts_by_rating_stream(review_stream(spark, source_dir), stop)
+    again = word_counts_by_rating_stream(review_stream(spark, source_dir, files_per_batch), stop)
     run(again, publish, checkpoint, "complete")
     return latest_snapshot(spark, f"{work_dir}/published")
 
@@ -236,9 +237,10 @@ def stream_best_rated_updates(
     work_dir: str,
     min_reviews: int = 100,
     categories: Sequence[str] = REPORT_CATEGORIES,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Replace the published best-rated items per category after each batch."""
-    stats = item_stats_stream(review_stream(spark, source_dir))
+    stats = item_stats_stream(review_stream(spark, source_dir, files_per_batch))
     publish = _best_rated_publisher(f"{work_dir}/published", meta, min_reviews, categories)
     run(stats, publish, f"{work_dir}/checkpoint", "complete")
     return latest_snapshot(spark, f"{work_dir}/published")
