@@ -1,52 +1,59 @@
 """Item statistics of a review stream, corrected when a later capture replaces a review.
 
-For each review the stream's state holds the capture that counts.  A later one
-sends two corrections, one taking back the old rating and one adding the new;
-copies and earlier captures send none.  Each batch publishes its corrections
-summed by item, in a folder named after the batch, so that a repeated batch
-replaces its own.  Every ``BATCHES_PER_BASE`` batches the sums so far are folded
-into one table, and readers add at most that many folders.
-
-Ratings are added and taken back as doubles, which is exact for half stars.
+For each review the capture that counts is stored.  A later one makes two
+corrections, one taking back the old rating and one adding the new; copies and
+earlier captures make none.  Each batch publishes the captures that count for its
+reviews, and its corrections summed by item, in folders named after the batch, so
+that a repeated batch replaces its own.  Every ``BATCHES_PER_BASE`` batches the
+captures and the sums so far are folded into one table each, and readers need at
+most that many folders.
+
+A batch looks its reviews up in one pass over the stored captures, so its cost
+grows with them; their texts are not stored.  Ratings are added and taken back as
+doubles, which is exact for half stars.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revtally.streaming.jobs import review_stream, run, run_then_stop
 
 BATCHES_PER_BASE = 20
-CORRECTION = "asin string, num bigint, rated bigint, total double"
-
-
-def _correct(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The corrections that new captures of one review make; ``state`` is ``(captured, asin, overall)``."""
-    old = state.getOption
-    latest = old
-    for part in rows:
-        for captured, asin, overall in zip(part["captured"], part["asin"], part["overall"]):
-            if latest is None or captured > latest[0]:
-                latest = (int(captured), asin, None if pd.isna(overall) else float(overall))
-    if latest is not old:
-        state.update(latest)
-        changes = [(sign, capture) for sign, capture in ((-1, old), (1, latest)) if capture is not None]
-        yield pd.DataFrame(
-            [(asin, sign, sign * (overall is not None), sign * (overall or 0.0)) for sign, (_, asin, overall) in changes],
-            columns=["asin", "num", "rated", "total"],
-        )
-
-
-def corrections_stream(reviews: DataFrame) -> DataFrame:
-    """``(asin, num, rated, total)`` changes to item sums, from a stream of captures."""
-    captures = reviews.select("review_id", F.unix_micros("crawled_at").alias("captured"), "asin", "overall")
-    return captures.groupBy("review_id").applyInPandasWithState(
-        _correct, CORRECTION, "captured bigint, asin string, overall double", "append", GroupStateTimeout.NoTimeout
+
+
+def captures_stream(reviews: DataFrame) -> DataFrame:
+    """``(review_id, capture)`` of a stream of reviews; captures sort by their time.  NaN ratings count as null."""
+    overall = F.nanvl("overall", F.lit(None).cast("double")).alias("overall")
+    return reviews.select("review_id", F.struct(F.unix_micros("crawled_at").alias("captured"), "asin", overall).alias("capture"))
+
+
+def _replaced(captures: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``(review_id, latest, before, arrived)`` for the reviews of a batch and those stored ``earlier``.
+
+    ``latest`` is the capture that counts now, ``before`` the one that counted until
+    this batch, and ``arrived`` tells whether the batch holds the review.
+    """
+    none = F.lit(None).cast(captures.schema["capture"].dataType)
+    rows = captures.select("review_id", F.col("capture").alias("latest"), none.alias("before"), F.lit(True).alias("arrived"))
+    if earlier is not None:
+        rows = rows.union(earlier.select("review_id", "latest", F.col("latest").alias("before"), F.lit(False).alias("arrived")))
+    return rows.groupBy("review_id").agg(*[F.max(c).alias(c) for c in ("latest", "before", "arrived")])
+
+
+def _corrections(replaced: DataFrame) -> DataFrame:
+    """``(asin, num, rated, total)`` changes to item sums: the old capture taken back, the new one added."""
+    changed = replaced.where(~F.col("latest").eqNullSafe(F.col("before")))
+    signed = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(c).alias("capture")) for sign, c in ((-1, "before"), (1, "latest"))])
+    changes = changed.select(F.inline(signed)).where("capture IS NOT NULL").select("sign", "capture.asin", "capture.overall")
+    return changes.select(
+        "asin",
+        F.col("sign").cast("bigint").alias("num"),
+        F.when(F.col("overall").isNotNull(), F.col("sign")).otherwise(0).cast("bigint").alias("rated"),
+        (F.col("sign") * F.coalesce("overall", F.lit(0.0))).alias("total"),
     )
 
 
@@ -64,6 +71,22 @@ def _publisher(path: str, per_base: int) -> Callable[[DataFrame, int], None]:
     return publish
 
 
+def _corrector(path: str, per_base: int) -> Callable[[DataFrame, int], None]:
+    """Stores the captures of a batch below ``path`` and publishes the corrections they make."""
+    publish = _publisher(f"{path}/corrections", per_base)
+
+    def correct(captures: DataFrame, epoch: int) -> None:
+        spark, base = captures.sparkSession, epoch % per_base == 0
+        since = max(epoch - per_base, 0) if base else epoch - epoch % per_base
+        earlier = spark.read.parquet(*_folders(f"{path}/captures", since, epoch - 1)) if epoch else None
+        replaced = _replaced(captures, earlier)
+        own = _folders(f"{path}/captures", epoch, epoch)[0]
+        (replaced if base else replaced.where("arrived")).write.mode("overwrite").parquet(own)
+        publish(_corrections(spark.read.parquet(own)), epoch)
+
+    return correct
+
+
 def current_item_stats(spark: SparkSession, path: str, per_base: int = BATCHES_PER_BASE) -> DataFrame:
     """``(asin, num, avg)`` from the corrections published below ``path``."""
     last = spark.read.parquet(path).agg(F.max("epoch")).first()[0]
@@ -88,11 +111,12 @@ def stream_corrected_item_stats(
     again, as after an outage.  A later call on the same ``work_dir`` goes on
     with the files that are new.
     """
-    publish = _publisher(f"{work_dir}/corrections", per_base)
+    correct = _corrector(work_dir, per_base)
+    captures = lambda: captures_stream(review_stream(spark, source_dir, files_per_batch))
     checkpoint = f"{work_dir}/checkpoint"
     if stop_after is not None:
-        run_then_stop(corrections_stream(review_stream(spark, source_dir, files_per_batch)), publish, checkpoint, "append", stop_after)
-    run(corrections_stream(review_stream(spark, source_dir, files_per_batch)), publish, checkpoint, "append")
+        run_then_stop(captures(), correct, checkpoint, "append", stop_after)
+    run(captures(), correct, checkpoint, "append")
     return current_item_stats(spark, f"{work_dir}/corrections", per_base)
 
 

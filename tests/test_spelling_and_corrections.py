@@ -108,6 +108,18 @@ def test_corrected_statistics_equal_a_recount(spark, scratch, seed, stop_after,
     assert bag(corrections.current_item_stats(spark, f"{scratch}/work/corrections", per_base).collect()) == recount(first + second)
 
 
+def test_batches_store_their_own_reviews_and_may_repeat(spark, scratch):
+    rows, per_base = captures(5), 3
+    correct = corrections._corrector(scratch, per_base)
+    for epoch in range(5):
+        batch, so_far = rows[epoch * 20 : epoch * 20 + 20], rows[: epoch * 20 + 20]
+        for _ in range(2):
+            correct(corrections.captures_stream(spark.createDataFrame(batch, REVIEW)), epoch)
+            assert bag(corrections.current_item_stats(spark, f"{scratch}/corrections", per_base).collect()) == recount(so_far)
+        found = spark.read.parquet(f"{scratch}/captures/epoch={epoch:010d}").select("review_id").collect()
+        assert sorted(r.review_id for r in found) == sorted({r[0] for r in (batch if epoch % per_base else so_far)})
+
+
 def test_readers_find_whole_reports(spark, scratch):
     lines = [(i, "novels", f"sea ship {'sea ' * i}") for i in range(5)] + [(9, "quotes", "love war love")]
     spark.createDataFrame(lines, "line_id long, corpus string, value string").write.parquet(f"{scratch}/corpus_lines.parquet")
