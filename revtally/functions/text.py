@@ -72,7 +72,7 @@ def token_count(clean: str | Column) -> Column:
 
 def token_key(clean: str | Column) -> Column:
     """The tokens of a cleaned text joined by single spaces."""
-    return F.regexp_replace(F.trim(_col(clean)), " +", " ")
+    return F.regexp_replace(F.trim(_col(clean)), "  +", " ")
 
 
 def strip_ascii_space(c: str | Column) -> Column:

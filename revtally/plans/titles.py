@@ -22,9 +22,9 @@ def titles_mentioned_in_reviews(spark: SparkSession, base_dir: str) -> DataFrame
     titled = titles.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_titled"))
     reviews = inputs.reviews(spark, base_dir, "review_id", "asin", "reviewText", spread=True)
     texts = reviews.select("review_id", "asin", token_key(clean_text("reviewText")).alias("text"))
-    found = mentions(texts, titled.select("phrase")).distinct().groupBy("asin", "phrase").agg(
-        F.count(F.lit(1)).alias("n_reviews")
-    )
+    # Dealt out before they are counted: tasks that search texts then hold no table of all mentions they find.
+    mentioned = mentions(texts, titled.select("phrase")).repartition("asin", "phrase")
+    found = mentioned.distinct().groupBy("asin", "phrase").agg(F.count(F.lit(1)).alias("n_reviews"))
     others = found.join(titles, ["asin", "phrase"], "left_anti")
     return others.join(titled, "phrase").select("asin", "phrase", "n_reviews", "n_titled")
 
