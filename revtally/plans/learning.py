@@ -11,6 +11,7 @@ from revtally.operators.ranking import top_k
 from revtally.operators.ratings import rating_bucket
 from revtally.operators.tokens import stopword_list
 from revtally.plans import inputs
+from revtally.session import stored
 
 TEST_MODULUS = 5
 TOPICS = 8
@@ -69,6 +70,7 @@ def review_topic_clusters(
     docs = reviews.dropDuplicates(["review_id", "crawled_at"]).select(
         "review_id", "crawled_at", feature_tokens("reviewText", None, stop).alias("tokens")
     )
+    docs = stored(docs, "topic_tokens")  # each step of the model reads them again
     model = fit_topics(docs.where(F.size("tokens") > 0), k)
     assigned = model.transform(docs).select("review_id", "crawled_at", "topic", "tokens")
     counts = assigned.select("topic", F.explode("tokens").alias("word")).groupBy("topic", "word").count()
